@@ -7,6 +7,8 @@ direct route (dense candidate lists, no blocking, no lazy zero fill), so a
 test can compare a Spark job with an independent evaluation.
 """
 
+from recoforge.functions.text import ENGLISH_STOP_WORDS
+
 # Cleaned catalog and ratings, and the collaborative matrix, as CTEs.
 _CLEAN = """
 clean_catalog AS (
@@ -80,3 +82,60 @@ reqs AS (SELECT DISTINCT request_id, seed_name FROM seed_requests WHERE kind = '
 SELECT q.request_id, CAST(r.rk AS INT) AS rank, r.neighbour AS name, r.similarity,
        round_even(r.similarity * 100, 2) AS match_pct
 FROM reqs q JOIN ranked r ON r.seed = q.seed_name WHERE r.rk <= 10"""
+
+# Content model: tokens, TF-IDF and dense title-by-title scores.
+_STOP_LIST = "[" + ", ".join(f"'{w}'" for w in sorted(set(ENGLISH_STOP_WORDS))) + "]"
+
+_CONTENT = _CLEAN + """,
+toks AS (
+  SELECT anime_id, unnest(regexp_extract_all(lower(genre), '[\\p{L}\\p{N}_]{2,}')) AS token
+  FROM clean_catalog),
+counts AS (
+  SELECT anime_id, token, CAST(count(*) AS INT) AS count FROM toks
+  WHERE NOT list_contains(""" + _STOP_LIST + """, token) GROUP BY anime_id, token),
+n_docs AS (SELECT count(*) AS n FROM clean_catalog),
+idf AS (
+  SELECT token, ln((1 + max(n)) / (1 + count(DISTINCT anime_id))) + 1 AS idf
+  FROM counts, n_docs GROUP BY token),
+raw AS (SELECT anime_id, c.token AS term, c.count * idf AS raw FROM counts c JOIN idf USING (token)),
+weights AS (
+  SELECT anime_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY anime_id)) AS weight FROM raw),
+pairs AS (
+  SELECT a.anime_id AS src_id, b.anime_id AS dst_id, sum(a.weight * b.weight) AS similarity
+  FROM weights a JOIN weights b ON a.term = b.term AND a.anime_id <> b.anime_id
+  GROUP BY 1, 2 HAVING sum(a.weight * b.weight) > 1e-12),
+id_candidates AS (
+  SELECT s.anime_id AS seed, c.anime_id AS neighbour, coalesce(p.similarity, 0.0) AS similarity
+  FROM clean_catalog s JOIN clean_catalog c ON c.anime_id <> s.anime_id
+  LEFT JOIN pairs p ON p.src_id = s.anime_id AND p.dst_id = c.anime_id),
+id_ranked AS (
+  SELECT seed, neighbour, similarity,
+         row_number() OVER (PARTITION BY seed ORDER BY round(similarity, 6) DESC, neighbour) AS rk
+  FROM id_candidates)"""
+
+GENRE_TOKENS_SQL = "WITH" + _CONTENT + "\nSELECT * FROM counts"
+
+TFIDF_WEIGHTS_SQL = "WITH" + _CONTENT + "\nSELECT * FROM weights"
+
+CONTENT_SIMILARITY_PAIRS_SQL = "WITH" + _CONTENT + "\nSELECT * FROM pairs"
+
+ITEM_NEIGHBOURS_CONTENT_SQL = "WITH" + _CONTENT + """
+SELECT seed AS anime_id, CAST(rk AS INT) AS rank, neighbour AS neighbour_id, similarity
+FROM id_ranked WHERE rk <= 10"""
+
+_RESOLVE = """,
+typed AS (
+  SELECT DISTINCT seed_name FROM seed_requests
+  WHERE kind IN ('collaborative', 'content') AND seed_name IS NOT NULL),
+resolved AS (
+  SELECT t.seed_name, min(c.anime_id) AS anime_id, CAST(count(DISTINCT c.anime_id) AS BIGINT) AS n_ids
+  FROM typed t LEFT JOIN clean_catalog c ON c.name = t.seed_name GROUP BY t.seed_name)"""
+
+RESOLVE_SEED_NAMES_SQL = "WITH" + _CLEAN + _RESOLVE + "\nSELECT * FROM resolved"
+
+RECOMMEND_CONTENT_SQL = "WITH" + _CONTENT + _RESOLVE + """,
+reqs AS (SELECT DISTINCT request_id, seed_name FROM seed_requests WHERE kind = 'content')
+SELECT q.request_id, CAST(r.rk AS INT) AS rank, r.neighbour AS anime_id, c.name, r.similarity
+FROM reqs q JOIN resolved s ON s.seed_name = q.seed_name
+JOIN id_ranked r ON r.seed = s.anime_id JOIN clean_catalog c ON c.anime_id = r.neighbour
+WHERE r.rk <= 10"""
