@@ -139,3 +139,126 @@ SELECT q.request_id, CAST(r.rk AS INT) AS rank, r.neighbour AS anime_id, c.name,
 FROM reqs q JOIN resolved s ON s.seed_name = q.seed_name
 JOIN id_ranked r ON r.seed = s.anime_id JOIN clean_catalog c ON c.anime_id = r.neighbour
 WHERE r.rk <= 10"""
+
+# Title bodies: versions of good bodies, current record per id.
+_TITLES = """
+good AS (
+  SELECT payload_id, fetched_at, body FROM title_payloads
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.data') IN ('OBJECT', 'ARRAY')),
+elems AS (
+  SELECT payload_id, fetched_at, 0 AS pos, json_extract(body, '$.data') AS e FROM good
+  WHERE json_type(body, '$.data') = 'OBJECT'
+  UNION ALL
+  SELECT payload_id, fetched_at, CAST(u.i - 1 AS INT) AS pos, u.e FROM good,
+    unnest(json_extract(body, '$.data[*]')) WITH ORDINALITY AS u(e, i)
+  WHERE json_type(body, '$.data') = 'ARRAY'),
+versions AS (
+  SELECT CAST(json_extract(e, '$.mal_id') AS DOUBLE) AS mid,
+         json_extract_string(e, '$.title') AS title,
+         CAST(CAST(json_extract(e, '$.year') AS DOUBLE) AS INT) AS year,
+         json_extract_string(e, '$.season') AS season,
+         CAST(json_extract(e, '$.score') AS DOUBLE) AS score,
+         CAST(CAST(json_extract(e, '$.episodes') AS DOUBLE) AS INT) AS episodes,
+         CAST(CAST(json_extract(e, '$.members') AS DOUBLE) AS BIGINT) AS members,
+         json_extract_string(e, '$.status') AS status,
+         json_extract_string(e, '$.url') AS url,
+         json_extract_string(e, '$.images.jpg.large_image_url') AS image_url,
+         coalesce(from_json(json_extract(e, '$.genres'), '[{"mal_id":"BIGINT","name":"VARCHAR"}]'), []) AS genres,
+         coalesce(from_json(json_extract(e, '$.themes'), '[{"mal_id":"BIGINT","name":"VARCHAR"}]'), []) AS themes,
+         NOT coalesce(starts_with(json_extract_string(e, '$.rating'), 'Rx'), false) AS sfw,
+         fetched_at, payload_id, pos
+  FROM elems
+  WHERE json_type(e) = 'OBJECT' AND json_type(e, '$.mal_id') IN ('UBIGINT', 'BIGINT', 'DOUBLE')),
+good_versions AS (
+  SELECT CAST(mid AS BIGINT) AS mal_id, * EXCLUDE (mid) FROM versions WHERE mid = floor(mid)),
+titles AS (
+  SELECT mal_id, title, year, season, score, episodes, members, status, url, image_url, genres,
+         themes, sfw, fetched_at
+  FROM (SELECT *, row_number() OVER (PARTITION BY mal_id
+                                     ORDER BY fetched_at DESC, payload_id DESC, pos) AS rn
+        FROM good_versions) WHERE rn = 1)"""
+
+PARSE_TITLE_PAYLOADS_SQL = "WITH" + _TITLES + "\nSELECT * FROM titles"
+
+TITLE_VERSIONS_SQL = "WITH" + _TITLES + """
+SELECT mal_id, payload_id, fetched_at AS valid_from,
+       lead(fetched_at) OVER (PARTITION BY mal_id ORDER BY fetched_at, payload_id) AS valid_to,
+       score, members
+FROM (SELECT *, row_number() OVER (PARTITION BY mal_id, payload_id ORDER BY pos) AS rn
+      FROM good_versions) WHERE rn = 1"""
+
+LOOKUP_TITLES_BY_ID_SQL = "WITH" + _TITLES + """
+SELECT q.request_id, t.mal_id, t.title, t.year, t.score
+FROM (SELECT DISTINCT request_id, seed_id FROM seed_requests WHERE seed_id IS NOT NULL) q
+JOIN titles t ON t.mal_id = q.seed_id"""
+
+TITLE_CARDS_SQL = "WITH" + _TITLES + """
+SELECT mal_id, coalesce(image_url, '') AS image_url, coalesce(title, 'Unknown') AS title,
+       CASE WHEN score IS NULL OR score = 0 THEN NULL ELSE CAST(score AS VARCHAR) END AS score_text,
+       CASE WHEN episodes IS NULL OR episodes = 0 THEN '?' ELSE CAST(episodes AS VARCHAR) END
+         AS episodes_text,
+       array_to_string(list_transform(genres[1:2], lambda g: g.name), ', ') AS genres_text,
+       coalesce(url, '#') AS url
+FROM titles"""
+
+TITLE_TAG_TEXT_SQL = "WITH" + _TITLES + """
+SELECT mal_id, CASE WHEN len(names) = 0 THEN 'unknown' ELSE array_to_string(names, ' ') END AS tag_text
+FROM (SELECT mal_id, list_filter(list_concat(list_transform(genres, lambda g: g.name),
+                                             list_transform(themes, lambda t: t.name)),
+                                 lambda x: x IS NOT NULL) AS names FROM titles)"""
+
+_TOP = """,
+top AS (
+  SELECT CAST(row_number() OVER (ORDER BY score DESC NULLS LAST, mal_id) AS INT) AS rank,
+         mal_id, title, score
+  FROM titles QUALIFY rank <= 50)"""
+
+TOP_RATED_SQL = "WITH" + _TITLES + _TOP + "\nSELECT * FROM top"
+
+AIRING_NOW_SQL = "WITH" + _TITLES + """,
+popular AS (
+  SELECT *, row_number() OVER (ORDER BY members DESC NULLS LAST, mal_id) AS prank
+  FROM titles WHERE year = 2026 AND season = 'fall' QUALIFY prank <= 25)
+SELECT CAST(row_number() OVER (ORDER BY coalesce(score, 0) DESC, prank) AS INT) AS rank,
+       mal_id, title, score, members
+FROM popular"""
+
+BROWSE_BY_MOOD_SQL = "WITH" + _TITLES + """,
+tagged AS (
+  SELECT DISTINCT t.mal_id, t.title, t.score, g.mal_id AS genre_id
+  FROM titles t, unnest(t.genres) AS u(g) WHERE t.sfw)
+SELECT mood, CAST(rank AS INT) AS rank, mal_id, title, score FROM (
+  SELECT m.mood, x.mal_id, x.title, x.score,
+         row_number() OVER (PARTITION BY m.mood ORDER BY x.score DESC NULLS LAST, x.mal_id) AS rank
+  FROM tagged x JOIN moods m ON m.genre_id = x.genre_id) WHERE rank <= 20"""
+
+_SEARCH = """,
+reqs AS (
+  SELECT DISTINCT request_id, trim(query_text) AS q FROM seed_requests
+  WHERE kind IN ('search', 'community', 'similar')),
+found AS (
+  SELECT request_id, CAST(rank AS INT) AS rank, mal_id, title FROM (
+    SELECT q.request_id, t.mal_id, t.title,
+           row_number() OVER (PARTITION BY q.request_id
+                              ORDER BY lower(t.title) = lower(q.q) DESC, t.members DESC NULLS LAST,
+                                       t.mal_id) AS rank
+    FROM reqs q JOIN titles t ON t.sfw AND contains(lower(t.title), lower(q.q))
+    WHERE q.q IS NOT NULL AND q.q <> '') WHERE rank <= 10),
+answers AS (
+  SELECT * FROM found
+  UNION ALL
+  SELECT q.request_id, t.rank, t.mal_id, t.title FROM reqs q JOIN top t ON t.rank <= 10
+  WHERE q.q IS NULL OR q.q = '')"""
+
+SEARCH_TITLES_SQL = "WITH" + _TITLES + _TOP + _SEARCH + "\nSELECT * FROM answers"
+
+SEARCH_OPTION_LABELS_SQL = "WITH" + _TITLES + _TOP + _SEARCH + """,
+labelled AS (
+  SELECT f.request_id, f.rank, f.mal_id,
+         coalesce(f.title, 'None') || '  (' || coalesce(CAST(nullif(t.year, 0) AS VARCHAR), '?') || ')'
+           AS label
+  FROM found f JOIN titles t ON t.mal_id = f.mal_id)
+SELECT request_id, label, CAST(min(rank) AS INT) AS position, arg_max(mal_id, rank) AS mal_id,
+       split_part(label, '  (', 1) AS chosen_title
+FROM labelled GROUP BY request_id, label"""

@@ -65,10 +65,10 @@ def _norm(value, places: int):
         return round(float(value), places) + 0.0
     if hasattr(value, "tzinfo") and value.tzinfo is not None:
         return value.replace(tzinfo=None)
-    if isinstance(value, list):
+    if isinstance(value, (list, tuple)):
         return tuple(_norm(v, places) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, _norm(v, places)) for k, v in value.items()))
+        return tuple(_norm(v, places) for v in value.values())
     return value
 
 
