@@ -40,14 +40,18 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_sorted_csv(df: DataFrame, path: str, order: list, single_file: bool = False) -> None:
+def write_sorted_csv(df: DataFrame, path: str, order: list, single_file: bool = False,
+                     columns: list[str] | None = None) -> None:
     """Write ``df`` as UTF-8 CSV with a header, rows in ``order``.
 
     With ``single_file`` the export is one file (meant for bounded exports);
     otherwise the rows are range-partitioned and the part files, read in
-    name order, hold the rows in order.
+    name order, hold the rows in order. ``columns`` picks the written
+    columns after sorting, so sort keys need not be exported.
     """
     ordered = df.orderBy(*order)
+    if columns is not None:
+        ordered = ordered.select(*columns)
     if single_file:
         ordered = ordered.coalesce(1)
     ordered.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
