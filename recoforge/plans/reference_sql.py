@@ -262,3 +262,114 @@ labelled AS (
 SELECT request_id, label, CAST(min(rank) AS INT) AS position, arg_max(mal_id, rank) AS mal_id,
        split_part(label, '  (', 1) AS chosen_title
 FROM labelled GROUP BY request_id, label"""
+
+# Profiles and statistics.
+_RATED = "rating BETWEEN 1 AND 10"
+
+TYPE_VALUE_COUNTS_SQL = "WITH" + _CLEAN + """
+SELECT type, CAST(count(*) AS BIGINT) AS count FROM clean_catalog WHERE type IS NOT NULL GROUP BY type"""
+
+DISTINCT_COUNTS_SQL = "WITH" + _CLEAN + """
+SELECT 'users' AS metric, CAST(count(DISTINCT user_id) AS BIGINT) AS value FROM ratings
+UNION ALL SELECT 'genre_strings', CAST(count(DISTINCT genre) AS BIGINT) FROM clean_catalog"""
+
+PROFILE_COLUMNS_SQL = """
+WITH a AS (SELECT count(*) AS n, count(anime_id) AS c1, count(name) AS c2, count(genre) AS c3,
+                  count(type) AS c4, count(episodes) AS c5, count(rating) AS c6, count(members) AS c7
+           FROM anime),
+r AS (SELECT count(*) AS n, count(user_id) AS c1, count(anime_id) AS c2, count(rating) AS c3,
+             count(updated_at) AS c4 FROM ratings),
+cols AS (
+  SELECT 'anime' AS table_name, col.column_name, col.data_type, a.n AS n_rows, col.nn AS n_non_null
+  FROM a, unnest([{'column_name': 'anime_id', 'data_type': 'bigint', 'nn': c1},
+                  {'column_name': 'name', 'data_type': 'string', 'nn': c2},
+                  {'column_name': 'genre', 'data_type': 'string', 'nn': c3},
+                  {'column_name': 'type', 'data_type': 'string', 'nn': c4},
+                  {'column_name': 'episodes', 'data_type': 'string', 'nn': c5},
+                  {'column_name': 'rating', 'data_type': 'double', 'nn': c6},
+                  {'column_name': 'members', 'data_type': 'bigint', 'nn': c7}]) AS u(col)
+  UNION ALL
+  SELECT 'ratings', col.column_name, col.data_type, r.n, col.nn
+  FROM r, unnest([{'column_name': 'user_id', 'data_type': 'bigint', 'nn': c1},
+                  {'column_name': 'anime_id', 'data_type': 'bigint', 'nn': c2},
+                  {'column_name': 'rating', 'data_type': 'int', 'nn': c3},
+                  {'column_name': 'updated_at', 'data_type': 'timestamp', 'nn': c4}]) AS u(col))
+SELECT table_name, column_name, data_type, CAST(n_rows AS BIGINT) AS n_rows,
+       CAST(n_non_null AS BIGINT) AS n_non_null, CAST(n_rows - n_non_null AS BIGINT) AS n_null
+FROM cols"""
+
+COUNT_DUPLICATE_ROWS_SQL = """
+SELECT 'anime' AS table_name, CAST((SELECT count(*) FROM anime) AS BIGINT) AS n_rows,
+       CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM anime)) AS BIGINT) AS n_distinct,
+       CAST((SELECT count(*) FROM anime) - (SELECT count(*) FROM (SELECT DISTINCT * FROM anime)) AS BIGINT) AS n_duplicates
+UNION ALL
+SELECT 'ratings', (SELECT count(*) FROM ratings), (SELECT count(*) FROM (SELECT DISTINCT * FROM ratings)),
+       (SELECT count(*) FROM ratings) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ratings))
+UNION ALL
+SELECT 'seed_requests', (SELECT count(*) FROM seed_requests),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM seed_requests)),
+       (SELECT count(*) FROM seed_requests) - (SELECT count(*) FROM (SELECT DISTINCT * FROM seed_requests))"""
+
+RATING_DISTRIBUTION_SQL = """
+SELECT rating, CAST(count(*) AS BIGINT) AS n_rows, count(*) / (SELECT count(*) FROM ratings) AS share
+FROM ratings GROUP BY rating"""
+
+VALIDATE_RATINGS_SQL = """
+SELECT user_id, anime_id, rating, updated_at,
+       CASE WHEN rating IS NULL THEN 'null_rating'
+            WHEN NOT (rating = -1 OR rating BETWEEN 1 AND 10) THEN 'bad_rating'
+            ELSE 'unknown_title' END AS reason
+FROM ratings r
+WHERE rating IS NULL OR NOT (rating = -1 OR rating BETWEEN 1 AND 10)
+   OR NOT EXISTS (SELECT 1 FROM anime a WHERE a.anime_id = r.anime_id)"""
+
+TITLE_RATING_STATS_SQL = "WITH" + _CLEAN + """
+SELECT anime_id, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT user_id) AS BIGINT) AS n_users,
+       CAST(count(*) FILTER (WHERE rating IS NULL) AS BIGINT) AS n_unrated,
+       CAST(count(*) FILTER (WHERE """ + _RATED + """) AS BIGINT) AS n_rated,
+       avg(rating) FILTER (WHERE """ + _RATED + """) AS mean_rating,
+       min(rating) FILTER (WHERE """ + _RATED + """) AS min_rating,
+       max(rating) FILTER (WHERE """ + _RATED + """) AS max_rating
+FROM clean_ratings GROUP BY anime_id"""
+
+USER_ACTIVITY_STATS_SQL = "WITH" + _CLEAN + """
+SELECT user_id, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT anime_id) AS BIGINT) AS n_titles,
+       CAST(count(*) FILTER (WHERE """ + _RATED + """) AS BIGINT) AS n_rated,
+       avg(rating) FILTER (WHERE """ + _RATED + """) AS mean_rating,
+       min(updated_at) AS first_at, max(updated_at) AS last_at
+FROM clean_ratings GROUP BY user_id"""
+
+GENRE_POPULARITY_SQL = "WITH" + _CLEAN + """,
+tags AS (
+  SELECT DISTINCT anime_id, members, rating, trim(t) AS genre
+  FROM clean_catalog, unnest(string_split(genre, ',')) AS u(t) WHERE trim(t) <> ''),
+user_r AS (
+  SELECT anime_id, count(*) AS nr, sum(rating_user) AS sr FROM joined
+  WHERE rating_user BETWEEN 1 AND 10 GROUP BY anime_id)
+SELECT genre, CAST(count(*) AS BIGINT) AS n_titles, CAST(sum(members) AS BIGINT) AS total_members,
+       avg(rating) AS mean_catalog_rating, CAST(coalesce(sum(nr), 0) AS BIGINT) AS n_user_ratings,
+       sum(sr) / sum(nr) AS mean_user_rating
+FROM tags LEFT JOIN user_r USING (anime_id) GROUP BY genre"""
+
+CATALOG_NAME_COLLISIONS_SQL = "WITH" + _CLEAN + """
+SELECT name, CAST(count(DISTINCT anime_id) AS BIGINT) AS n_ids, list_sort(list(DISTINCT anime_id)) AS anime_ids
+FROM clean_catalog GROUP BY name HAVING count(DISTINCT anime_id) >= 2"""
+
+EXPORT_CATALOG_SAMPLE_SQL = "WITH" + _CLEAN + """
+SELECT * FROM clean_catalog ORDER BY anime_id LIMIT 500"""
+
+RATINGS_OF_UNKNOWN_TITLES_SQL = "WITH" + _CLEAN + "," + _TITLES + """
+SELECT r.anime_id, CAST(count(*) AS BIGINT) AS n_rows,
+       EXISTS (SELECT 1 FROM anime a WHERE a.anime_id = r.anime_id) AS in_raw_catalog,
+       EXISTS (SELECT 1 FROM titles t WHERE t.mal_id = r.anime_id) AS in_titles
+FROM clean_ratings r WHERE r.anime_id NOT IN (SELECT anime_id FROM clean_catalog)
+GROUP BY r.anime_id"""
+
+RECONCILE_CATALOG_TITLES_SQL = "WITH" + _CLEAN + "," + _TITLES + """
+SELECT coalesce(c.anime_id, t.mal_id) AS mal_id,
+       CASE WHEN c.anime_id IS NOT NULL AND t.mal_id IS NOT NULL THEN 'both'
+            WHEN c.anime_id IS NOT NULL THEN 'catalog_only' ELSE 'api_only' END AS status,
+       CASE WHEN c.anime_id IS NOT NULL AND t.mal_id IS NOT NULL THEN
+         coalesce(replace(replace(c.name, '&#039;', ''''), '&amp;', '&') = t.title, false) END AS name_match,
+       t.score - c.rating AS score_diff
+FROM clean_catalog c FULL OUTER JOIN titles t ON t.mal_id = c.anime_id"""
