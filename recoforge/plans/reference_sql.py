@@ -86,7 +86,7 @@ FROM reqs q JOIN ranked r ON r.seed = q.seed_name WHERE r.rk <= 10"""
 # Content model: tokens, TF-IDF and dense title-by-title scores.
 _STOP_LIST = "[" + ", ".join(f"'{w}'" for w in sorted(set(ENGLISH_STOP_WORDS))) + "]"
 
-_CONTENT = _CLEAN + """,
+_CONTENT_BODY = """,
 toks AS (
   SELECT anime_id, unnest(regexp_extract_all(lower(genre), '[\\p{L}\\p{N}_]{2,}')) AS token
   FROM clean_catalog),
@@ -113,6 +113,8 @@ id_ranked AS (
          row_number() OVER (PARTITION BY seed ORDER BY round(similarity, 6) DESC, neighbour) AS rk
   FROM id_candidates)"""
 
+_CONTENT = _CLEAN + _CONTENT_BODY
+
 GENRE_TOKENS_SQL = "WITH" + _CONTENT + "\nSELECT * FROM counts"
 
 TFIDF_WEIGHTS_SQL = "WITH" + _CONTENT + "\nSELECT * FROM weights"
@@ -373,3 +375,133 @@ SELECT coalesce(c.anime_id, t.mal_id) AS mal_id,
          coalesce(replace(replace(c.name, '&#039;', ''''), '&amp;', '&') = t.title, false) END AS name_match,
        t.score - c.rating AS score_diff
 FROM clean_catalog c FULL OUTER JOIN titles t ON t.mal_id = c.anime_id"""
+
+# Similar-titles pool: TF-IDF refitted for every request's own pool.
+_POOL = """,
+docs AS (
+  SELECT mal_id, title,
+         CASE WHEN len(names) = 0 THEN 'unknown' ELSE array_to_string(names, ' ') END AS tag_text
+  FROM (SELECT mal_id, title,
+               list_filter(list_concat(list_transform(genres, lambda g: g.name),
+                                       list_transform(themes, lambda t: t.name)),
+                           lambda x: x IS NOT NULL) AS names FROM titles)),
+sreqs AS (
+  SELECT DISTINCT request_id, seed_id, n_recs FROM seed_requests
+  WHERE kind = 'similar' AND seed_id IN (SELECT mal_id FROM titles)),
+pool AS (
+  SELECT q.request_id, t.mal_id, t.rank AS ppos FROM sreqs q, top t
+  UNION ALL
+  SELECT q.request_id, q.seed_id, 0 FROM sreqs q WHERE q.seed_id NOT IN (SELECT mal_id FROM top)),
+ptoks AS (
+  SELECT p.request_id, p.mal_id,
+         unnest(regexp_extract_all(lower(d.tag_text), '[\\p{L}\\p{N}_]{2,}')) AS token
+  FROM pool p JOIN docs d USING (mal_id)),
+pcounts AS (
+  SELECT request_id, mal_id, token, count(*) AS c FROM ptoks
+  WHERE NOT list_contains(""" + _STOP_LIST + """, token) GROUP BY ALL),
+pn AS (SELECT request_id, count(*) AS n FROM pool GROUP BY request_id),
+pdf AS (SELECT request_id, token, count(DISTINCT mal_id) AS df FROM pcounts GROUP BY ALL),
+pw AS (
+  SELECT c.request_id, c.mal_id, c.token, c.c * (ln((1 + pn.n) / (1 + pdf.df)) + 1) AS raw
+  FROM pcounts c JOIN pdf USING (request_id, token) JOIN pn USING (request_id)),
+pwu AS (
+  SELECT request_id, mal_id, token,
+         raw / sqrt(sum(raw * raw) OVER (PARTITION BY request_id, mal_id)) AS w FROM pw),
+psims AS (
+  SELECT a.request_id, b.mal_id, sum(a.w * b.w) AS sim
+  FROM pwu a JOIN sreqs q ON q.request_id = a.request_id AND a.mal_id = q.seed_id
+  JOIN pwu b ON b.request_id = a.request_id AND b.token = a.token GROUP BY ALL),
+pcand AS (
+  SELECT p.request_id, p.mal_id, p.ppos, coalesce(s.sim, 0.0) AS sim
+  FROM pool p JOIN sreqs q USING (request_id)
+  LEFT JOIN psims s ON s.request_id = p.request_id AND s.mal_id = p.mal_id
+  WHERE p.mal_id <> q.seed_id),
+pranked AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY round(sim, 6) DESC, ppos) AS rk
+  FROM pcand),
+similar_answers AS (
+  SELECT r.request_id, CAST(r.rk AS INT) AS rank, r.mal_id, d.title, r.sim AS similarity
+  FROM pranked r JOIN sreqs q USING (request_id) JOIN docs d USING (mal_id)
+  WHERE r.rk <= coalesce(q.n_recs, 10))"""
+
+RECOMMEND_SIMILAR_POOL_SQL = "WITH" + _TITLES + _TOP + _POOL + "\nSELECT * FROM similar_answers"
+
+SIMILAR_POOL_SUMMARY_SQL = "WITH" + _TITLES + _TOP + _POOL + """
+SELECT request_id, CAST(count(*) AS BIGINT) AS results_found, avg(similarity) AS avg_similarity,
+       CAST(CAST(round_even(avg(similarity) * 100, 0) AS BIGINT) AS VARCHAR) || '%' AS avg_text,
+       arg_min(similarity, rank) AS top_similarity,
+       CAST(CAST(round_even(arg_min(similarity, rank) * 100, 0) AS BIGINT) AS VARCHAR) || '%' AS top_text,
+       arg_min(title, rank) AS top_title
+FROM similar_answers GROUP BY request_id"""
+
+# Community picks: current list per title, shown picks and dangling edges.
+_PICKS = """,
+pgood AS (
+  SELECT payload_id, mal_id, fetched_at, body FROM pick_payloads
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.data') = 'ARRAY'),
+pcur AS (
+  SELECT * FROM pgood
+  QUALIFY row_number() OVER (PARTITION BY mal_id ORDER BY fetched_at DESC, payload_id DESC) = 1),
+pelems AS (
+  SELECT mal_id AS src_id, CAST(u.i - 1 AS INT) AS pos,
+         json_type(u.e, '$.entry.mal_id') AS dt, CAST(json_extract(u.e, '$.entry.mal_id') AS DOUBLE) AS dv,
+         json_type(u.e, '$.votes') AS vt, CAST(json_extract(u.e, '$.votes') AS DOUBLE) AS vv
+  FROM pcur, unnest(json_extract(body, '$.data[*]')) WITH ORDINALITY AS u(e, i)),
+pedges AS (
+  SELECT src_id, pos,
+         CASE WHEN dt IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND dv = floor(dv) THEN CAST(dv AS BIGINT) END AS dst_id,
+         CASE WHEN vt IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND vv = floor(vv) THEN CAST(vv AS BIGINT) END AS votes
+  FROM pelems),
+shown AS (
+  SELECT e.src_id, e.pos, e.dst_id, t.title, t.score
+  FROM pedges e JOIN titles t ON t.mal_id = e.dst_id WHERE e.pos < 12 AND e.dst_id <> 0),
+creqs AS (
+  SELECT DISTINCT request_id, seed_id, n_recs FROM seed_requests
+  WHERE kind = 'community' AND seed_id IS NOT NULL),
+community AS (
+  SELECT q.request_id, CAST(row_number() OVER (PARTITION BY q.request_id ORDER BY s.pos) AS INT) AS rank,
+         s.pos, s.dst_id AS mal_id, s.title, s.score
+  FROM creqs q JOIN shown s ON s.src_id = q.seed_id
+  WHERE s.pos < least(12, coalesce(q.n_recs, 10)))"""
+
+PARSE_PICK_PAYLOADS_SQL = "WITH" + _TITLES + _PICKS + "\nSELECT * FROM pedges"
+
+RECOMMEND_COMMUNITY_SQL = "WITH" + _TITLES + _PICKS + "\nSELECT * FROM community"
+
+DANGLING_PICK_EDGES_SQL = "WITH" + _TITLES + _PICKS + """
+SELECT src_id, pos, dst_id,
+       CASE WHEN dst_id IS NULL THEN 'null_id' WHEN dst_id = 0 THEN 'zero_id' ELSE 'unknown_title' END AS reason
+FROM pedges e
+WHERE pos < 12 AND (dst_id IS NULL OR dst_id = 0 OR dst_id NOT IN (SELECT mal_id FROM titles))"""
+
+SEED_STATUS_SQL = "WITH" + _MATRIX + _NAME_NEIGHBOURS + _CONTENT_BODY + _RESOLVE + "," + _TITLES + _TOP \
+    + _POOL + _PICKS + """,
+collab AS (
+  SELECT q.request_id FROM (SELECT DISTINCT request_id, seed_name FROM seed_requests
+                            WHERE kind = 'collaborative') q
+  JOIN ranked r ON r.seed = q.seed_name WHERE r.rk <= 10),
+cont AS (
+  SELECT q.request_id FROM (SELECT DISTINCT request_id, seed_name FROM seed_requests
+                            WHERE kind = 'content') q
+  JOIN resolved s ON s.seed_name = q.seed_name JOIN id_ranked r ON r.seed = s.anime_id
+  WHERE r.rk <= 10),
+answers AS (
+  SELECT request_id, count(*) AS n FROM (
+    SELECT request_id FROM collab UNION ALL SELECT request_id FROM cont
+    UNION ALL SELECT request_id FROM similar_answers UNION ALL SELECT request_id FROM community)
+  GROUP BY request_id),
+seeded AS (
+  SELECT DISTINCT request_id, kind, seed_id, seed_name FROM seed_requests
+  WHERE kind IN ('collaborative', 'content', 'similar', 'community')),
+flagged AS (
+  SELECT q.request_id, q.kind,
+         CASE WHEN q.kind = 'collaborative' THEN q.seed_name IN (SELECT name FROM universe)
+              WHEN q.kind = 'content' THEN q.seed_name IN (SELECT name FROM clean_catalog)
+              ELSE q.seed_id IN (SELECT mal_id FROM titles) END AS known
+  FROM seeded q)
+SELECT f.request_id, f.kind,
+       CASE WHEN NOT coalesce(f.known, false) THEN 'not_found'
+            WHEN coalesce(a.n, 0) = 0 THEN 'empty' ELSE 'ok' END AS status,
+       CAST(CASE WHEN coalesce(f.known, false) THEN coalesce(a.n, 0) ELSE 0 END AS BIGINT) AS n_results
+FROM flagged f LEFT JOIN answers a USING (request_id)"""
