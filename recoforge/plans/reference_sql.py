@@ -505,3 +505,37 @@ SELECT f.request_id, f.kind,
             WHEN coalesce(a.n, 0) = 0 THEN 'empty' ELSE 'ok' END AS status,
        CAST(CASE WHEN coalesce(f.known, false) THEN coalesce(a.n, 0) ELSE 0 END AS BIGINT) AS n_results
 FROM flagged f LEFT JOIN answers a USING (request_id)"""
+
+# Streamed ratings: the final state after the whole export has streamed.
+STREAM_UPSERT_RATINGS_SQL = """
+SELECT user_id, anime_id, rating, updated_at FROM ratings
+QUALIFY row_number() OVER (PARTITION BY user_id, anime_id
+                           ORDER BY updated_at DESC, rating DESC NULLS LAST) = 1"""
+
+TITLE_DAILY_RATINGS_SQL = """
+SELECT anime_id, CAST(timezone('UTC', updated_at) AS DATE) AS day, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE rating BETWEEN 1 AND 10) AS BIGINT) AS n_rated,
+       avg(rating) FILTER (WHERE rating BETWEEN 1 AND 10) AS mean_rating
+FROM (SELECT DISTINCT user_id, anime_id, rating, updated_at FROM ratings)
+GROUP BY 1, 2"""
+
+# The collaborative model keyed by title id.
+ITEM_SIMILARITY_BY_ID_SQL = "WITH" + _CLEAN + """,
+means AS (
+  SELECT user_id, anime_id, avg(rating_user) AS mean_rating FROM joined
+  WHERE rating_user IS NOT NULL AND user_id <= 10000 GROUP BY user_id, anime_id),
+stats AS (
+  SELECT user_id, anime_id, mean_rating, avg(mean_rating) OVER w AS mu,
+         max(mean_rating) OVER w - min(mean_rating) OVER w AS spread
+  FROM means WINDOW w AS (PARTITION BY user_id)),
+cells AS (
+  SELECT user_id, anime_id, z FROM (
+    SELECT user_id, anime_id,
+           CASE WHEN spread = 0 THEN 0.0 ELSE (mean_rating - mu) / spread END AS z FROM stats)
+  WHERE z <> 0),
+norms AS (SELECT anime_id, sqrt(sum(z * z)) AS norm FROM cells GROUP BY anime_id),
+dots AS (
+  SELECT a.anime_id AS src, b.anime_id AS dst, sum(a.z * b.z) AS dot
+  FROM cells a JOIN cells b ON a.user_id = b.user_id AND a.anime_id <> b.anime_id GROUP BY 1, 2)
+SELECT src AS src_id, dst AS dst_id, dot / (ns.norm * nd.norm) AS similarity
+FROM dots JOIN norms ns ON ns.anime_id = src JOIN norms nd ON nd.anime_id = dst"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampType)
 
 
@@ -79,3 +79,26 @@ TITLES = StructType([
     StructField("genres", ArrayType(TAG)), StructField("themes", ArrayType(TAG)),
     StructField("sfw", BooleanType()), StructField("fetched_at", TimestampType()),
 ])
+
+# Stored tables written by the streaming jobs.
+PICK_LISTS = StructType([
+    StructField("mal_id", LongType()), StructField("payload_id", LongType()),
+    StructField("fetched_at", TimestampType()), StructField("entries", ArrayType(StringType())),
+])
+TITLE_VERSIONS = StructType(list(TITLES.fields) + [
+    StructField("payload_id", LongType()), StructField("pos", IntegerType())])
+DAILY_RATINGS = StructType([
+    StructField("anime_id", LongType()), StructField("day", DateType()),
+    StructField("n_rows", LongType()), StructField("n_rated", LongType()),
+    StructField("rated_sum", LongType()),
+])
+SEARCH_ANSWERS = StructType([
+    StructField("request_id", LongType()), StructField("rank", IntegerType()),
+    StructField("mal_id", LongType()), StructField("title", StringType()),
+])
+RANKING_ROWS = StructType([
+    StructField("page_id", LongType()), StructField("page_offset", IntegerType()),
+    StructField("row_pos", IntegerType()), StructField("rank", StringType()),
+    StructField("title", StringType()), StructField("information", StringType()),
+    StructField("score", StringType()),
+])
