@@ -1,7 +1,9 @@
 """Similar-titles pool against a per-request refit in SQL."""
 
+import os
+
 import pytest
-from conftest import assert_same_rows, duckdb_rows
+from conftest import assert_same_rows, data_root, duckdb_rows
 
 from recoforge.plans import reference_sql as ref
 from recoforge.plans import similar as ps
@@ -12,7 +14,9 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,job", CASES, ids=[c[0] for c in CASES])
-def test_similar_jobs_match_sql(spark, sf01, name, sql, job):
-    cols, rows = duckdb_rows(sf01, sql)
-    assert_same_rows(job(spark, sf01), rows, columns=cols)
+def test_similar_jobs_match_sql(spark, folder, name, sql, job):
+    data_dir = os.path.join(data_root(), folder)
+    cols, rows = duckdb_rows(data_dir, sql)
+    assert_same_rows(job(spark, data_dir), rows, columns=cols)
