@@ -18,16 +18,18 @@ from recoforge.sources.sinks import write_table
 POOL_SIZE = cat.TOP_N
 
 
-def recommend_similar_pool(spark: SparkSession, data_dir: str,
-                           pool_n: int = POOL_SIZE) -> DataFrame:
+def recommend_similar_pool(spark: SparkSession, data_dir: str, pool_n: int = POOL_SIZE,
+                           current: DataFrame | None = None) -> DataFrame:
     """Answer every similar request whose seed is a current title.
 
     The pool is the top-rated list; the seed joins it first when absent.
     Each distinct seed is ranked once against the whole pool (by rounded
     score, then pool position) and requests keep their first ``n_recs``
-    (10 when missing).
+    (10 when missing). ``current`` is a stored current-titles table, if
+    one was made earlier in the run.
     """
-    current = write_table(titles(spark, data_dir), fresh_dir(spark, "titles"))
+    if current is None:
+        current = write_table(titles(spark, data_dir), fresh_dir(spark, "titles"))
     docs = current.select("mal_id", "title",
                           cat.tag_text(F.col("genres"), F.col("themes")).alias("tag_text"))
     reqs = (common.requests(spark, data_dir, ["similar"], "seed_id", "n_recs")

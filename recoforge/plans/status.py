@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from recoforge.operators.profile import union_all
 from recoforge.plans import collaborative, common, content, picks, similar
 from recoforge.plans.titles import titles
+from recoforge.session import fresh_dir
+from recoforge.sources.sinks import write_table
 
 SEEDED_KINDS = ["collaborative", "content", "similar", "community"]
 
@@ -22,8 +24,10 @@ def seed_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reqs = common.requests(spark, data_dir, SEEDED_KINDS, "kind", "seed_id", "seed_name")
     model = collaborative.fit_item_model(spark, data_dir, "name")
-    catalog = common.catalog(spark, data_dir)
-    current_ids = titles(spark, data_dir).select(F.col("mal_id").alias("_id"))
+    content_model = content.fit_content_model(spark, data_dir)
+    catalog = content_model.catalog
+    current = write_table(titles(spark, data_dir), fresh_dir(spark, "titles"))
+    current_ids = current.select(F.col("mal_id").alias("_id"))
 
     names = model.universe.select(F.col("key").alias("_name"), F.lit(True).alias("_collab"))
     resolved = catalog.groupBy("name").agg(F.lit(True).alias("_content")).withColumnRenamed(
@@ -37,10 +41,10 @@ def seed_status(spark: SparkSession, data_dir: str) -> DataFrame:
              .otherwise(F.col("_current").isNotNull()))
 
     answers = union_all([
-        collaborative.recommend_collaborative(spark, data_dir).select("request_id"),
-        content.recommend_content(spark, data_dir).select("request_id"),
-        similar.recommend_similar_pool(spark, data_dir).select("request_id"),
-        picks.recommend_community(spark, data_dir).select("request_id"),
+        collaborative.recommend_collaborative(spark, data_dir, model=model).select("request_id"),
+        content.recommend_content(spark, data_dir, model=content_model).select("request_id"),
+        similar.recommend_similar_pool(spark, data_dir, current=current).select("request_id"),
+        picks.recommend_community(spark, data_dir, current=current).select("request_id"),
     ]).groupBy("request_id").agg(F.count(F.lit(1)).alias("_n"))
 
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
