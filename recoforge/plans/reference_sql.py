@@ -539,3 +539,18 @@ dots AS (
   FROM cells a JOIN cells b ON a.user_id = b.user_id AND a.anime_id <> b.anime_id GROUP BY 1, 2)
 SELECT src AS src_id, dst AS dst_id, dot / (ns.norm * nd.norm) AS similarity
 FROM dots JOIN norms ns ON ns.anime_id = src JOIN norms nd ON nd.anime_id = dst"""
+
+ITEM_NEIGHBOURS_COLLABORATIVE_BY_ID_SQL = """
+WITH sims AS (""" + ITEM_SIMILARITY_BY_ID_SQL + """),
+universe AS (""" + "WITH" + _CLEAN + """
+  SELECT DISTINCT anime_id FROM joined WHERE rating_user IS NOT NULL AND user_id <= 10000),
+candidates AS (
+  SELECT s.anime_id AS seed, u.anime_id AS neighbour, coalesce(x.similarity, 0.0) AS similarity
+  FROM universe s JOIN universe u ON u.anime_id <> s.anime_id
+  LEFT JOIN sims x ON x.src_id = s.anime_id AND x.dst_id = u.anime_id),
+ranked AS (
+  SELECT seed, neighbour, similarity,
+         row_number() OVER (PARTITION BY seed ORDER BY round(similarity, 6) DESC, neighbour) AS rk
+  FROM candidates)
+SELECT seed AS anime_id, CAST(rk AS INT) AS rank, neighbour AS neighbour_id, similarity
+FROM ranked WHERE rk <= 10"""
