@@ -15,6 +15,7 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 CSV_READ_OPTIONS = {
     "header": "true",
