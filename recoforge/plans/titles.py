@@ -35,10 +35,16 @@ def parse_title_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored version of every title with its validity interval."""
+    """Every stored version of every title with its validity interval.
+
+    One window per title does both steps: versions are sorted by fetch
+    time, payload id and list position, a title listed twice in one body
+    keeps its first occurrence, and each version is valid until the next.
+    """
     versions, _ = payloads.parse_title_payloads(read_table(spark, data_dir, "title_payloads"))
-    first = Window.partitionBy("mal_id", "payload_id").orderBy("pos")
-    once = (versions.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1))
+    order = Window.partitionBy("mal_id").orderBy("fetched_at", "payload_id", "pos")
+    once = (versions.withColumn("_prev", F.lag("payload_id").over(order))
+            .where(F.col("_prev").isNull() | (F.col("_prev") != F.col("payload_id"))))
     history = Window.partitionBy("mal_id").orderBy("fetched_at", "payload_id")
     return once.select("mal_id", "payload_id", F.col("fetched_at").alias("valid_from"),
                        F.lead("fetched_at").over(history).alias("valid_to"),
