@@ -11,9 +11,7 @@ from recoforge.operators.content import token_counts
 from recoforge.operators.pool import pool_similarity
 from recoforge.operators.ranking import ordinal_index, rank_neighbours
 from recoforge.plans import common
-from recoforge.plans.titles import titles
-from recoforge.session import fresh_dir
-from recoforge.sources.sinks import write_table
+from recoforge.plans.titles import stored_titles
 
 POOL_SIZE = cat.TOP_N
 
@@ -29,7 +27,7 @@ def recommend_similar_pool(spark: SparkSession, data_dir: str, pool_n: int = POO
     one was made earlier in the run.
     """
     if current is None:
-        current = write_table(titles(spark, data_dir), fresh_dir(spark, "titles"))
+        current = stored_titles(spark, data_dir)
     docs = current.select("mal_id", "title",
                           cat.tag_text(F.col("genres"), F.col("themes")).alias("tag_text"))
     reqs = (common.requests(spark, data_dir, ["similar"], "seed_id", "n_recs")

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from recoforge.operators.profile import union_all
 from recoforge.plans import collaborative, common, content, picks, similar
-from recoforge.plans.titles import titles
-from recoforge.session import fresh_dir
-from recoforge.sources.sinks import write_table
+from recoforge.plans.titles import stored_titles
 
 SEEDED_KINDS = ["collaborative", "content", "similar", "community"]
 
@@ -26,7 +24,7 @@ def seed_status(spark: SparkSession, data_dir: str) -> DataFrame:
     model = collaborative.fit_item_model(spark, data_dir, "name")
     content_model = content.fit_content_model(spark, data_dir)
     catalog = content_model.catalog
-    current = write_table(titles(spark, data_dir), fresh_dir(spark, "titles"))
+    current = stored_titles(spark, data_dir)
     current_ids = current.select(F.col("mal_id").alias("_id"))
 
     names = model.universe.select(F.col("key").alias("_name"), F.lit(True).alias("_collab"))

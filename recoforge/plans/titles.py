@@ -26,6 +26,12 @@ def titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.current_titles(versions)
 
 
+def stored_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current title records parsed once and stored, for jobs that read them
+    several times (JSON bodies are the costly part to parse)."""
+    return write_table(titles(spark, data_dir), fresh_dir(spark, "titles"))
+
+
 def parse_title_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse title bodies; store the quarantine and the current titles table."""
     versions, quarantine = payloads.parse_title_payloads(
@@ -85,12 +91,12 @@ def browse_by_mood(spark: SparkSession, data_dir: str, n: int = cat.MOOD_N) -> D
 def search_titles(spark: SparkSession, data_dir: str, n: int = cat.SEARCH_N) -> DataFrame:
     """Answer every typed search of the request log."""
     reqs = common.requests(spark, data_dir, SEARCH_KINDS, "query_text")
-    return cat.search_titles(reqs, titles(spark, data_dir), n)
+    return cat.search_titles(reqs, stored_titles(spark, data_dir), n)
 
 
 def search_option_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick-list options of every non-empty search's results."""
-    current = titles(spark, data_dir)
+    current = stored_titles(spark, data_dir)
     reqs = common.requests(spark, data_dir, SEARCH_KINDS, "query_text")
     typed = reqs.where(F.length(F.trim(F.col("query_text"))) > 0)
     results = cat.search_titles(typed, current).join(
