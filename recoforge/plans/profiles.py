@@ -28,6 +28,7 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_ratings_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned ratings with the cleaned catalog's columns (inner match)."""
     return common.joined_ratings(spark, data_dir)
 
 
@@ -52,6 +53,7 @@ def export_catalog_sample(spark: SparkSession, data_dir: str, csv_path: str | No
 
 
 def type_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned catalog titles per type, most frequent first."""
     return profile.value_counts(common.catalog(spark, data_dir), "type")
 
 
@@ -78,32 +80,39 @@ def count_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and share of every raw rating value, the -1 mark and nulls included."""
     return profile.value_distribution(read_table(spark, data_dir, "ratings"), "rating")
 
 
 def title_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, raters, unrated watches and rating spread per title."""
     return stats.title_rating_stats(common.ratings(spark, data_dir))
 
 
 def user_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, titles, real ratings, mean and active period per user."""
     return stats.user_activity_stats(common.ratings(spark, data_dir))
 
 
 def genre_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles, members, community score and user ratings per genre tag."""
     return stats.genre_popularity(common.catalog(spark, data_dir),
                                   common.joined_ratings(spark, data_dir))
 
 
 def ratings_of_unknown_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated titles missing from the cleaned catalog, and where they exist."""
     return stats.ratings_of_unknown_titles(
         common.ratings(spark, data_dir), common.catalog(spark, data_dir),
         read_table(spark, data_dir, "anime"), titles(spark, data_dir))
 
 
 def reconcile_catalog_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog against current API titles: presence, name match, score drift."""
     return stats.reconcile_catalog_titles(common.catalog(spark, data_dir),
                                           titles(spark, data_dir))
 
 
 def catalog_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names shared by several cleaned catalog titles."""
     return stats.name_collisions(common.catalog(spark, data_dir))

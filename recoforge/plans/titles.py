@@ -66,6 +66,7 @@ def lookup_titles_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card display fields of every current title, with the card defaults."""
     return cat.title_cards(titles(spark, data_dir))
 
 
@@ -76,15 +77,18 @@ def title_tag_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_rated(spark: SparkSession, data_dir: str, n: int = cat.TOP_N) -> DataFrame:
+    """The ``n`` best-scored current titles (all-time ranking)."""
     return cat.top_rated(titles(spark, data_dir), n)
 
 
 def airing_now(spark: SparkSession, data_dir: str, year: int = AIRING_YEAR,
                season: str = AIRING_SEASON, n: int = cat.AIRING_N) -> DataFrame:
+    """The season's ``n`` most popular titles, shown by score."""
     return cat.airing_now(titles(spark, data_dir), year, season, n)
 
 
 def browse_by_mood(spark: SparkSession, data_dir: str, n: int = cat.MOOD_N) -> DataFrame:
+    """The ``n`` best-scored safe titles of every mood's genre."""
     return cat.browse_by_mood(titles(spark, data_dir), read_table(spark, data_dir, "moods"), n)
 
 
