@@ -42,8 +42,8 @@ def _is_array(text: Column) -> Column:
 
 
 def integral(value: Column) -> Column:
-    """The number as BIGINT when it is integral, else null."""
-    return F.when(value == F.floor(value), value.cast("long"))
+    """The number as BIGINT when it is integral (and fits), else null."""
+    return F.when(value == F.floor(value), value.try_cast("long"))
 
 
 def _tags(arr: Column) -> Column:
@@ -78,11 +78,11 @@ def parse_title_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     versions = objects.select(
         integral(t["mal_id"]).alias("mal_id"),
         t["title"].alias("title"),
-        t["year"].cast("int").alias("year"),
+        t["year"].try_cast("int").alias("year"),
         t["season"].alias("season"),
         t["score"].alias("score"),
-        t["episodes"].cast("int").alias("episodes"),
-        t["members"].cast("long").alias("members"),
+        t["episodes"].try_cast("int").alias("episodes"),
+        t["members"].try_cast("long").alias("members"),
         t["status"].alias("status"),
         t["url"].alias("url"),
         t["images"]["jpg"]["large_image_url"].alias("image_url"),
