@@ -116,3 +116,8 @@ def reconcile_catalog_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names shared by several cleaned catalog titles."""
     return stats.name_collisions(common.catalog(spark, data_dir))
+
+
+def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user and genre tag: ratings given, mean rating and lift over the user's mean."""
+    return stats.user_genre_affinity(common.joined_ratings(spark, data_dir))

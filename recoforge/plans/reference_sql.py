@@ -554,3 +554,14 @@ ranked AS (
   FROM candidates)
 SELECT seed AS anime_id, CAST(rk AS INT) AS rank, neighbour AS neighbour_id, similarity
 FROM ranked WHERE rk <= 10"""
+
+USER_GENRE_AFFINITY_SQL = "WITH" + _CLEAN + """,
+rated AS (SELECT user_id, anime_id, genre, rating_user FROM joined WHERE rating_user BETWEEN 1 AND 10),
+tags AS (
+  SELECT DISTINCT anime_id, trim(t) AS tag
+  FROM clean_catalog, unnest(string_split(genre, ',')) AS u(t) WHERE trim(t) <> ''),
+user_mean AS (SELECT user_id, avg(rating_user) AS mu FROM rated GROUP BY user_id)
+SELECT r.user_id, g.tag AS genre, CAST(count(*) AS BIGINT) AS n_rated, avg(r.rating_user) AS mean_rating,
+       avg(r.rating_user) - max(m.mu) AS lift
+FROM rated r JOIN tags g USING (anime_id) JOIN user_mean m USING (user_id)
+GROUP BY r.user_id, g.tag"""

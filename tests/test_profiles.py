@@ -21,6 +21,7 @@ CASES = [
     ("title_rating_stats", ref.TITLE_RATING_STATS_SQL, pp.title_rating_stats),
     ("user_activity_stats", ref.USER_ACTIVITY_STATS_SQL, pp.user_activity_stats),
     ("genre_popularity", ref.GENRE_POPULARITY_SQL, pp.genre_popularity),
+    ("user_genre_affinity", ref.USER_GENRE_AFFINITY_SQL, pp.user_genre_affinity),
     ("catalog_name_collisions", ref.CATALOG_NAME_COLLISIONS_SQL, pp.catalog_name_collisions),
     ("export_catalog_sample", ref.EXPORT_CATALOG_SAMPLE_SQL, pp.export_catalog_sample),
     ("ratings_of_unknown_titles", ref.RATINGS_OF_UNKNOWN_TITLES_SQL, pp.ratings_of_unknown_titles),
@@ -34,3 +35,14 @@ def test_profile_jobs_match_sql(spark, folder, name, sql, job):
     data_dir = os.path.join(data_root(), folder)
     cols, rows = duckdb_rows(data_dir, sql)
     assert_same_rows(job(spark, data_dir), rows, columns=cols)
+
+
+def test_validation_splits_every_row(spark, sf01):
+    from recoforge.operators import clean
+    from recoforge.sources.tables import read_table
+
+    raw = read_table(spark, sf01, "ratings")
+    checked = clean.validate_ratings(raw, read_table(spark, sf01, "anime"))
+    assert checked.count() == raw.count()
+    valid = checked.where("reason IS NULL")
+    assert valid.where("rating IS NULL OR NOT (rating = -1 OR rating BETWEEN 1 AND 10)").count() == 0
