@@ -43,6 +43,7 @@ JOBS = {
         picks.parse_pick_payloads, picks.recommend_community, picks.dangling_pick_edges,
         picks.pick_graph_components, status.seed_status,
         rankings.extract_rankings, rankings.current_rankings, rankings.ranking_page_quality,
+        rankings.title_rank_drift,
         approx.approx_distinct_users, approx.approx_title_rating_quantiles,
         approx.approx_popular_titles, approx.approx_item_neighbours_collaborative,
         approx.als_user_recommendations,
