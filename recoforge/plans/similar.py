@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from recoforge.operators import catalog as cat
 from recoforge.operators.content import token_counts
 from recoforge.operators.pool import pool_similarity
-from recoforge.operators.ranking import ordinal_index, rank_neighbours
+from recoforge.operators.ranking import rank_neighbours
 from recoforge.plans import common
 from recoforge.plans.titles import stored_titles
 
@@ -47,8 +47,10 @@ def recommend_similar_pool(spark: SparkSession, data_dir: str, pool_n: int = POO
 
     edges = pool_similarity(seed_counts, pool_counts, pool_size)
     universe = pool.select(F.col("rank").alias("key"))
-    ranked = rank_neighbours(seeds.select("src", "self"), edges, universe, pool_size,
-                             ordinal_index(universe, "key"))
+    # Pool ranks are 1..n without gaps, so a key's ordinal is its rank - 1.
+    index = pool.select(F.col("rank").alias("key"), (F.col("rank") - 1).cast("long")
+                        .alias("ordinal"))
+    ranked = rank_neighbours(seeds.select("src", "self"), edges, universe, pool_size, index)
     k = F.coalesce(F.col("n_recs"), F.lit(common.DEFAULT_N_RECS))
     named = pool.select(F.col("rank").alias("dst"), "mal_id", "title")
     return (reqs.join(ranked, reqs["seed_id"] == ranked["src"])
