@@ -42,8 +42,10 @@ def user_activity_stats(ratings_clean: DataFrame) -> DataFrame:
 
 
 def genre_tags(genre: F.Column) -> F.Column:
-    """Distinct comma-separated tags of a genre string, stripped, case kept."""
-    pieces = F.transform(F.split(genre, ","), lambda p: F.trim(p))
+    """Distinct comma-separated tags of a genre string, stripped of outer
+    white space, case kept."""
+    pieces = F.transform(F.split(genre, ","),
+                         lambda p: F.regexp_replace(p, r"^[ \t\n\r\f]+|[ \t\n\r\f]+$", ""))
     return F.array_distinct(F.filter(pieces, lambda p: F.length(p) > 0))
 
 

@@ -343,8 +343,8 @@ FROM clean_ratings GROUP BY user_id"""
 
 GENRE_POPULARITY_SQL = "WITH" + _CLEAN + """,
 tags AS (
-  SELECT DISTINCT anime_id, members, rating, trim(t) AS genre
-  FROM clean_catalog, unnest(string_split(genre, ',')) AS u(t) WHERE trim(t) <> ''),
+  SELECT DISTINCT anime_id, members, rating, regexp_replace(t, '^[ \\t\\n\\r\\f]+|[ \\t\\n\\r\\f]+$', '', 'g') AS genre
+  FROM clean_catalog, unnest(string_split(genre, ',')) AS u(t) WHERE regexp_replace(t, '^[ \\t\\n\\r\\f]+|[ \\t\\n\\r\\f]+$', '', 'g') <> ''),
 user_r AS (
   SELECT anime_id, count(*) AS nr, sum(rating_user) AS sr FROM joined
   WHERE rating_user BETWEEN 1 AND 10 GROUP BY anime_id)
@@ -558,8 +558,8 @@ FROM ranked WHERE rk <= 10"""
 USER_GENRE_AFFINITY_SQL = "WITH" + _CLEAN + """,
 rated AS (SELECT user_id, anime_id, genre, rating_user FROM joined WHERE rating_user BETWEEN 1 AND 10),
 tags AS (
-  SELECT DISTINCT anime_id, trim(t) AS tag
-  FROM clean_catalog, unnest(string_split(genre, ',')) AS u(t) WHERE trim(t) <> ''),
+  SELECT DISTINCT anime_id, regexp_replace(t, '^[ \\t\\n\\r\\f]+|[ \\t\\n\\r\\f]+$', '', 'g') AS tag
+  FROM clean_catalog, unnest(string_split(genre, ',')) AS u(t) WHERE regexp_replace(t, '^[ \\t\\n\\r\\f]+|[ \\t\\n\\r\\f]+$', '', 'g') <> ''),
 user_mean AS (SELECT user_id, avg(rating_user) AS mu FROM rated GROUP BY user_id)
 SELECT r.user_id, g.tag AS genre, CAST(count(*) AS BIGINT) AS n_rated, avg(r.rating_user) AS mean_rating,
        avg(r.rating_user) - max(m.mu) AS lift

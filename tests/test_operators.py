@@ -69,3 +69,13 @@ def test_zero_fill_skips_nonzero_neighbours(spark):
     more = rank_neighbours(seeds, edges, universe, 7).orderBy("rank").collect()
     assert [r["dst"] for r in more] == ["b", "d", "e", "f", "g", "c", "a"]
     assert all(r["dst"] != "s" for r in more)
+
+
+def test_genre_tags_strip_blanks_and_repeats(spark):
+    from recoforge.operators.stats import genre_tags
+
+    rows = [("Action, Comedy",), ("Action,Comedy",), (" Sci-Fi ,\tDrama\n, ,Drama",),
+            ("",), (None,)]
+    df = spark.createDataFrame(rows, "g string")
+    got = [r[0] for r in df.select(genre_tags(df["g"])).collect()]
+    assert got == [["Action", "Comedy"], ["Action", "Comedy"], ["Sci-Fi", "Drama"], [], None]
