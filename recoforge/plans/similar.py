@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recoforge.functions.display import tag_text, whole_percent
 from recoforge.operators import catalog as cat
 from recoforge.operators.content import token_counts
 from recoforge.operators.pool import pool_similarity
@@ -29,7 +30,7 @@ def recommend_similar_pool(spark: SparkSession, data_dir: str, pool_n: int = POO
     if current is None:
         current = stored_titles(spark, data_dir)
     docs = current.select("mal_id", "title",
-                          cat.tag_text(F.col("genres"), F.col("themes")).alias("tag_text"))
+                          tag_text(F.col("genres"), F.col("themes")).alias("tag_text"))
     reqs = (common.requests(spark, data_dir, ["similar"], "seed_id", "n_recs")
             .join(current.select(F.col("mal_id").alias("seed_id")), "seed_id", "left_semi"))
 
@@ -59,11 +60,6 @@ def recommend_similar_pool(spark: SparkSession, data_dir: str, pool_n: int = POO
             .select("request_id", "rank", "mal_id", "title", "similarity"))
 
 
-def whole_percent(value: F.Column) -> F.Column:
-    """A fraction as whole-number percent text, rounding half to even."""
-    return F.concat(F.bround(value * 100, 0).cast("long").cast("string"), F.lit("%"))
-
-
 def similar_pool_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average match, top match and its title, and result count per answer."""
     results = recommend_similar_pool(spark, data_dir)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recoforge.functions.display import tag_text
 from recoforge.operators import catalog as cat
 from recoforge.plans import common
 from recoforge.session import fresh_dir
@@ -73,7 +74,7 @@ def title_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_tag_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tag document of each current title."""
     return titles(spark, data_dir).select(
-        "mal_id", cat.tag_text(F.col("genres"), F.col("themes")).alias("tag_text"))
+        "mal_id", tag_text(F.col("genres"), F.col("themes")).alias("tag_text"))
 
 
 def top_rated(spark: SparkSession, data_dir: str, n: int = cat.TOP_N) -> DataFrame:
