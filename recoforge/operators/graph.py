@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on propagation rounds; pointer jumping needs far fewer.
-MAX_ROUNDS = 200
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node id of each node's component.
 
-    Min-label propagation with pointer jumping: every round each node
-    takes the smallest label among itself and its neighbours, then jumps
-    to its label's label. Each round is one join and one aggregation over
-    the edge table; it stops when no label changes. The label table is
-    checkpointed to the shared checkpoint folder after every round, so the
-    plan stays short and a lost executor only recomputes one round.
+    Min-label propagation with pointer jumping: every round each edge offers
+    the label of one end to the other end and to that end's own label, each
+    node takes the smallest label offered, then jumps to its label's label.
+    Labels only fall, so the loop ends when none changes, and only then is the
+    result returned. Offering labels to labels joins whole chains at once, so
+    long chains take few rounds. The label table is checkpointed to the shared
+    checkpoint folder after every round, so the plan stays short and a lost
+    executor only recomputes one round.
 
     ``nodes``: column ``node``. ``edges``: ``a, b`` (either direction).
     """
@@ -26,10 +25,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .where(F.col("a") != F.col("b")).distinct()).checkpoint(eager=True)
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        via_edges = both.join(labels.select(F.col("node").alias("b"), "label"), "b").select(
-            F.col("a").alias("node"), "label")
-        proposed = labels.unionByName(via_edges).groupBy("node").agg(
+    while True:
+        offers = (both.join(labels.select(F.col("node").alias("a"), F.col("label").alias("own")), "a")
+                  .join(labels.select(F.col("node").alias("b"), "label"), "b")
+                  .where("label < own")
+                  .select(F.explode(F.array("a", "own")).alias("node"), "label"))
+        proposed = labels.unionByName(offers).groupBy("node").agg(
             F.min("label").alias("label"))
         jumped = (proposed.join(proposed.select(F.col("node").alias("label"),
                                                 F.col("label").alias("_up")), "label", "left")
@@ -39,5 +40,4 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
                    .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = jumped
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
