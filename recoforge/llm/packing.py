@@ -11,12 +11,15 @@ within their length. Only the histogram reaches Spark's driver.
 from __future__ import annotations
 
 import functools
+import itertools
+import json
 import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,27 +30,51 @@ TOLERANCE = 1e-4  # share by which a new pattern must improve the program
 RANK_GROUPS = 64  # groups that number the pieces of one length in parallel
 
 
+PLAIN = "^[a-z]+$"  # words that need no normalising and no splitting
+FULL_STOP = "([a-z])[.,]$"  # a mark that is always a token of its own
+
+
 @functools.lru_cache(maxsize=2)
-def _tokenizer(definition: str):
+def load_tokenizer(definition: str):
+    """The tokenizer, one without the steps that plain words don't need, and the ids of ``.`` and ``,``."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     from tokenizers import Tokenizer
-    return Tokenizer.from_str(definition)
+    whole = Tokenizer.from_str(definition)
+    bare = Tokenizer.from_str(json.dumps(json.loads(definition) | {
+        "normalizer": None, "pre_tokenizer": None, "added_tokens": []}))
+    return whole, bare, [whole.encode(mark, add_special_tokens=False).ids[0] for mark in ".,"]
 
 
 def encode(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in a row, and each text's offsets.
 
-    For tokenizers that never join characters across white space: each
-    distinct word of the slice is encoded once.
+    ``tokenizer``: from :func:`load_tokenizer`, of the kind that folds case, drops
+    white space and keeps letters apart from marks. Each distinct word of the
+    slice is encoded once, without a full stop or comma behind it.
     """
-    owner, codes, words = split_words(texts, lower=False)
-    encoded = [e.ids for e in tokenizer.encode_batch(words.to_pylist(), add_special_tokens=False)]
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, sizes.sum())
-    first = np.cumsum(sizes) - sizes
-    size = sizes[codes]
+    whole, bare, marks = tokenizer
+    # Control strings are told apart by case, so their texts are not folded here.
+    fold = not pc.any(pc.match_substring(texts, "<|")).as_py()
+    owner, codes, words = split_words(texts, lower=fold)
+    coded = pc.replace_substring_regex(words, FULL_STOP, r"\1").dictionary_encode()
+    stem, stems = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary
+    tail = pc.binary_length(words).to_numpy(zero_copy_only=False) > pc.binary_length(stems).to_numpy(
+        zero_copy_only=False)[stem]
+    comma = pc.ends_with(words, ",").to_numpy(zero_copy_only=False)
+    plain = pc.match_substring_regex(stems, PLAIN)
+    encoded = [e.ids for part, encoder in ((plain, bare), (pc.invert(plain), whole))
+               for e in encoder.encode_batch(stems.filter(part).to_pylist(), add_special_tokens=False)]
+    flat = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32)
+    order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
+    stem_size, first = np.zeros(len(stems), np.int64), np.zeros(len(stems), np.int64)
+    stem_size[order] = np.fromiter(map(len, encoded), np.int64, len(encoded))
+    first[order] = np.cumsum(stem_size[order]) - stem_size[order]
+    size = (stem_size[stem] + tail)[codes]
     ends = np.cumsum(size)
-    ids = flat[np.arange(size.sum()) + np.repeat(first[codes] - (ends - size), size)]
+    flat = np.append(flat, np.uint32(0))
+    ids = flat[np.minimum(np.arange(size.sum()) + np.repeat(first[stem][codes] - (ends - size), size), len(flat) - 1)]
+    marked = tail[codes]
+    ids[ends[marked] - 1] = np.where(comma[codes[marked]], marks[1], marks[0])
     offsets = np.zeros(len(texts) + 1, np.int64)
     offsets[1:] = np.cumsum(np.bincount(owner, size, len(texts)).astype(np.int64))
     return ids, offsets
@@ -56,8 +83,8 @@ def encode(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
 def _pieces(definition, end_id: int, capacity: int, keep_ids: bool):
     """Arrow function: documents to pieces of at most ``capacity`` tokens."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition.value)
-        for batch in text_slices(batches, limit=16 << 20):
+        tokenizer = load_tokenizer(definition.value)
+        for batch in text_slices(batches, limit=32 << 20):
             ids, offsets = encode(batch.column("text"), tokenizer)
             out = []
             for i, doc in enumerate(batch.column("doc_id").to_pylist()):
