@@ -26,7 +26,7 @@ from recoforge.llm.common import combine, read_table, split_words, stored, text_
 from recoforge.llm.packing import word_tokenizer_file
 
 COMMON_WORDS = 200_000  # words whose counts every task holds; all others are joined
-ROUNDS = 3  # re-estimations of the piece scores
+ROUNDS = 2  # re-estimations of the piece scores
 DISCOUNT = 0.75  # taken from each word's count in favour of shorter pieces
 MAX_GROUPS = 16  # groups with word counts of their own; smaller ones share one
 PREFIX_BITS = 22
