@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,16 +54,25 @@ def decode_basic_entities(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("&#039;"), F.lit("'")), F.lit("&amp;"), F.lit("&"))
 
 
-# Named HTML entities decoded in page text, with their characters.
-HTML_NAMED_ENTITIES = {
-    "&quot;": '"', "&apos;": "'", "&lt;": "<", "&gt;": ">", "&nbsp;": "\u00a0",
-    "&#039;": "'", "&#39;": "'", "&#34;": '"',
-}
+ENTITY = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
+
+
+def _character(entity: Column) -> Column:
+    """The character of one entity; an unknown entity stays as it is."""
+    named = F.create_map(*[F.lit(v) for name, char in html5.items() if name.endswith(";")
+                           for v in (f"&{name}", char)])
+    digits = F.regexp_replace(entity, "[&#;]", "")
+    is_hex = F.lower(F.substring(digits, 1, 1)) == "x"
+    code = F.when(is_hex, F.conv(F.substring(digits, 2, 6), 16, 10)).otherwise(digits).try_cast("int")
+    valid = code.between(1, 0xD7FF) | code.between(0xE000, 0x10FFFF)
+    char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
+    return F.when(F.startswith(entity, F.lit("&#")), F.when(valid, char).otherwise(entity)).otherwise(
+        F.coalesce(F.element_at(named, entity), entity))
 
 
 def decode_html_entities(text: Column) -> Column:
-    """Decode common named and numeric-quote entities, ``&amp;`` last."""
-    out = text
-    for entity, char in HTML_NAMED_ENTITIES.items():
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return F.replace(out, F.lit("&amp;"), F.lit("&"))
+    """Decode numeric entities and the whole public set of named ones, each once."""
+    found = F.regexp_extract_all(text, F.lit(ENTITY), 0)
+    decoded = F.zip_with(F.split(text, ENTITY, -1), F.transform(found, _character),
+                         lambda between, char: F.concat(between, F.coalesce(char, F.lit(""))))
+    return F.when(F.contains(text, F.lit("&")), F.array_join(decoded, "")).otherwise(text)

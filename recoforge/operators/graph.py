@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recoforge.session import shared_dir
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node id of each node's component.
@@ -20,6 +22,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes``: column ``node``. ``edges``: ``a, b`` (either direction).
     """
+    shared_dir(nodes.sparkSession)  # sets the checkpoint folder where it is unset
     both = (edges.select("a", "b")
             .unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
             .where(F.col("a") != F.col("b")).distinct()).checkpoint(eager=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, BooleanType, DateType, DecimalType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampType)
 
 
@@ -48,10 +48,12 @@ TABLES = {
 # A tag inside a title body: genres and themes keep only id and name.
 TAG = _struct(("mal_id", LongType()), ("name", StringType()))
 
-# Numbers are read as doubles first so that a fractional or huge value is
-# rejected by the integral check instead of failing the whole parse.
+# Ids are read as decimals, which hold every 64-bit id exactly; a fractional or
+# huge value is then rejected by the integral check instead of failing the parse.
+EXACT_NUMBER = DecimalType(38, 10)
+
 TITLE_OBJECT = _struct(
-    ("mal_id", DoubleType()),
+    ("mal_id", EXACT_NUMBER),
     ("url", StringType()),
     ("images", _struct(("jpg", _struct(("large_image_url", StringType()))))),
     ("title", StringType()),
@@ -63,11 +65,11 @@ TITLE_OBJECT = _struct(
     ("members", DoubleType()),
     ("season", StringType()),
     ("year", DoubleType()),
-    ("genres", ArrayType(_struct(("mal_id", DoubleType()), ("name", StringType())))),
-    ("themes", ArrayType(_struct(("mal_id", DoubleType()), ("name", StringType())))),
+    ("genres", ArrayType(_struct(("mal_id", EXACT_NUMBER), ("name", StringType())))),
+    ("themes", ArrayType(_struct(("mal_id", EXACT_NUMBER), ("name", StringType())))),
 )
 
-PICK_ENTRY = _struct(("entry", _struct(("mal_id", DoubleType()))), ("votes", DoubleType()))
+PICK_ENTRY = _struct(("entry", _struct(("mal_id", EXACT_NUMBER))), ("votes", DoubleType()))
 
 # Output schema of the current-titles table.
 TITLES = StructType([

@@ -51,8 +51,8 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job output, read from ``spark.checkpoint.dir``.
 
-    A local-mode session without the setting gets a new private folder,
-    recorded in the session so later jobs reuse it. Any other session
+    A local-mode session without the setting gets a new private folder, which
+    its context keeps as checkpoint folder, so later jobs reuse it. Any other session
     without the setting is an error: a cluster needs shared storage.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
@@ -64,7 +64,6 @@ def shared_dir(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "that every executor can reach")
         path = tempfile.mkdtemp(prefix="recoforge-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

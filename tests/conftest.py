@@ -25,9 +25,7 @@ def data_root() -> str:
 def spark():
     session = make_session(shuffle_partitions=8)
     if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="recoforge-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="recoforge-tests-"))
     yield session
     session.stop()
 
