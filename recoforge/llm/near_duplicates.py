@@ -108,8 +108,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     (unique long) are left out.
 
     Equal sets are linked at once and go on as one. In each bucket all members
-    are first compared with one leader, the member met most often, which in a
-    group of copies is the text nearest to all. So a large group needs one pair
+    are first compared with one leader, a text met most often, which in a group
+    of copies is the one nearest to all. So a large group needs one pair
     per member. Members that this leaves in different components can only be
     linked in two ways, and all such pairs are compared: they share a shingle
     that the leader lacks, or what each shares with the leader is enough alone.
@@ -137,9 +137,13 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     members = stored(keys.join(buckets, "key"), "minhash_buckets")
     known = members.groupBy("doc_id").agg(F.sum("met").alias("known"))
     nodes = known.select(F.col("doc_id").alias("node"))
-    leaders = members.join(known, "doc_id").groupBy("key").agg(
-        F.max_by("doc_id", F.struct("known", -F.col("doc_id"))).alias("leader"))
-    led = members.join(leaders, "key").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).where(
+    rank = F.struct("known", (-F.col("doc_id")).alias("minus"))
+    leaders = members.join(known, "doc_id").groupBy("key").agg(F.max(rank).alias("leader"))
+    # A leader's own best leader takes its place, so near copies answer to one text.
+    best = members.join(leaders, "key").groupBy("doc_id").agg(F.max("leader").alias("best"))
+    leaders = leaders.select("key", (-F.col("leader.minus")).alias("doc_id")).join(best, "doc_id").select(
+        "key", (-F.col("best.minus")).alias("a"))
+    led = members.select("key", F.col("doc_id").alias("b")).join(leaders, "key").select("a", "b").where(
         "a != b").distinct()
     sets = stored(texts.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi").mapInArrow(
         _shingle_sets, "doc_id long, shingles array<long>"), "shingle_sets")
