@@ -553,7 +553,7 @@ ranked AS (
          row_number() OVER (PARTITION BY seed ORDER BY round(similarity, 6) DESC, neighbour) AS rk
   FROM candidates)
 SELECT seed AS anime_id, CAST(rk AS INT) AS rank, neighbour AS neighbour_id, similarity
-FROM ranked WHERE rk <= 10"""
+FROM ranked WHERE rk <= 10""".replace("user_id <= 10000", "TRUE")  # over all users
 
 USER_GENRE_AFFINITY_SQL = "WITH" + _CLEAN + """,
 rated AS (SELECT user_id, anime_id, genre, rating_user FROM joined WHERE rating_user BETWEEN 1 AND 10),
