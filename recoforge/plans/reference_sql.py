@@ -541,7 +541,7 @@ SELECT src AS src_id, dst AS dst_id, dot / (ns.norm * nd.norm) AS similarity
 FROM dots JOIN norms ns ON ns.anime_id = src JOIN norms nd ON nd.anime_id = dst"""
 
 ITEM_NEIGHBOURS_COLLABORATIVE_BY_ID_SQL = """
-WITH sims AS (""" + ITEM_SIMILARITY_BY_ID_SQL + """),
+WITH sims AS (""" + ITEM_SIMILARITY_BY_ID_SQL.replace("user_id <= 10000", "TRUE") + """),
 universe AS (""" + "WITH" + _CLEAN + """
   SELECT DISTINCT anime_id FROM joined WHERE rating_user IS NOT NULL AND user_id <= 10000),
 candidates AS (
