@@ -89,13 +89,34 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"), F.size("shingles").alias("n_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"), F.size("shingles").alias("n_b"))
     return pairs.join(left, "a").join(right, "b").withColumn(
-        "shared", F.size(F.array_intersect("set_a", "set_b"))).withColumn("similar", _enough("shared", percent))
+        "shared", F.size(F.array_intersect("set_a", "set_b"))).withColumn("similar", F.expr(f"100 * shared >= {percent} * (n_a + n_b - shared)"))
 
 
-def _enough(shared, percent: int):
-    """Whether sets of ``n_a`` and ``n_b`` shingles with ``shared`` in common are linked."""
-    shared = F.col(shared) if isinstance(shared, str) else shared
-    return 100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)
+def _pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` from different components that can be similar enough to link.
+
+    With every set ordered by how few documents hold a shingle, two sets that are
+    similar enough share a shingle near the start of both: a set can miss only so
+    many shingles of the other. Texts that have much of their own, or only a common
+    passage in common, so meet in no pair.
+    """
+    rows = sets.select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    held = rows.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "holders > 1").select("shingle", "holders", (F.col("low") < F.col("high")).alias("across"))
+    # A document's own shingles come first in its order, so their number is enough.
+    ordered = rows.join(held, "shingle").groupBy("doc_id", "component", "n").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle", "across"))).alias("common"))
+    may_miss = F.expr(f"n - ({percent} * n + 99) div 100")
+    smaller_may_miss = F.expr(f"n - (2 * {percent} * n + {99 + percent}) div {100 + percent}")
+    early = ordered.select("doc_id", "component", "n", F.posexplode("common").alias("at", "entry"),
+                           (F.col("n") - F.size("common")).alias("own")).select(
+        "doc_id", "component", "n", "entry.shingle", "entry.across", (F.col("own") + F.col("at")).alias("before")).where(
+        F.col("across") & (F.col("before") <= may_miss))
+    smaller = _renamed(early.where(F.col("before") <= smaller_may_miss), "shingle")
+    return early.join(smaller, "shingle").where(
+        "component != _component and struct(_n, _doc_id) < struct(n, doc_id)").select(
+        F.col("doc_id").alias("a"), F.col("_doc_id").alias("b")).distinct()
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -110,9 +131,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     Equal sets are linked at once and go on as one. In each bucket all members
     are first compared with one leader, the member met most often, which in a
     group of copies is the text nearest to all. So a large group needs one pair
-    per member. Members that this leaves in different components can only be
-    linked in two ways, and all such pairs are compared: they share a shingle
-    that the leader lacks, or what each shares with the leader is enough alone.
+    per member. Members that this leaves in different components are compared
+    wherever a rare shingle in common shows that they can be similar enough.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     signatures = stored(texts.mapInArrow(_signatures, (
@@ -143,8 +163,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
         "a != b").distinct()
     sets = stored(texts.join(nodes.withColumnRenamed("node", "doc_id"), "doc_id", "left_semi").mapInArrow(
         _shingle_sets, "doc_id long, shingles array<long>"), "shingle_sets")
-    led = stored(_compare(led, sets, percent).select(
-        "a", "b", "n_b", "shared", "similar", F.array_except("set_b", "set_a").alias("lacking")), "compared_leaders")
+    led = stored(_compare(led, sets, percent).select("a", "b", "similar"), "compared_leaders")
     links = led.where("similar").select("a", "b")
     groups = stored(connected_components(nodes, links), "leader_components")
 
@@ -152,17 +171,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
     unsettled = led.join(component, "b")
     several = unsettled.groupBy("a").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low < high").select("a")
-    unsettled = stored(unsettled.join(several, "a", "left_semi"), "unsettled_members")
-    outside = unsettled.select("a", "b", "component", F.explode("lacking").alias("shingle"))
-    met = outside.groupBy("a", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low < high").select("a", "shingle")
-    outside = outside.join(met, ["a", "shingle"], "left_semi")
-    by_shingle = outside.join(_renamed(outside, "a", "shingle"), ["a", "shingle"]).where("component < _component")
-    inside = unsettled.where(100 * F.col("shared") >= percent * F.col("n_b")).select("a", "b", "component", "n_b", "shared")
-    by_leader = inside.join(_renamed(inside, "a"), "a").where("component < _component").withColumnRenamed(
-        "_n_b", "n_a").where(_enough(F.least("shared", "_shared"), percent))
-    across = by_shingle.select("b", "_b").unionByName(by_leader.select("b", "_b")).select(
-        F.least("b", "_b").alias("a"), F.greatest("b", "_b").alias("b")).distinct()
+    unsettled = unsettled.join(several, "a", "left_semi").select(F.col("b").alias("doc_id"), "component").distinct()
+    across = _pairs_by_rare_shingles(sets.join(unsettled, "doc_id"), percent)
     more = _compare(across, sets, percent).where("similar").select("a", "b")
     groups = connected_components(nodes, links.unionByName(more))
 
