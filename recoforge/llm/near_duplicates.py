@@ -9,6 +9,7 @@ every link is confirmed on the full shingle sets.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from recoforge.operators.graph import connected_components
 SHINGLE = 5
 TUPLES = 10  # tuples in each of the two collections
 WIDTH = 2  # MinHash values in a tuple
+SIZE_BAND = 1.05  # ratio between the largest and smallest set sizes compared as one band
 
 
 def shingle_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,15 +109,21 @@ def _pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     # A document's own shingles come first in its order, so their number is enough.
     ordered = rows.join(held, "shingle").groupBy("doc_id", "component", "n").agg(
         F.sort_array(F.collect_list(F.struct("holders", "shingle", "across"))).alias("common"))
-    may_miss = F.expr(f"n - ({percent} * n + 99) div 100")
-    smaller_may_miss = F.expr(f"n - (2 * {percent} * n + {99 + percent}) div {100 + percent}")
-    early = ordered.select("doc_id", "component", "n", F.posexplode("common").alias("at", "entry"),
-                           (F.col("n") - F.size("common")).alias("own")).select(
-        "doc_id", "component", "n", "entry.shingle", "entry.across", (F.col("own") + F.col("at")).alias("before")).where(
-        F.col("across") & (F.col("before") <= may_miss))
-    smaller = _renamed(early.where(F.col("before") <= smaller_may_miss), "shingle")
-    return early.join(smaller, "shingle").where(
-        "component != _component and struct(_n, _doc_id) < struct(n, doc_id)").select(
+    entries = ordered.select("doc_id", "component", "n", F.posexplode("common").alias("at", "entry"),
+                             (F.col("n") - F.size("common")).alias("own")).where("entry.across").select(
+        "doc_id", "component", "n", "entry.shingle", (F.col("own") + F.col("at")).alias("before"))
+    # How many shingles may be missing depends on both sizes, so sizes meet band by band.
+    band = lambda size: F.floor(F.log(size) / math.log(SIZE_BAND)).cast("int")
+    early = entries.where(f"100 * (n - before) >= {percent} * n").withColumn("band", band(F.col("n"))).withColumn(
+        "other_band", F.explode(F.sequence(band(F.greatest(F.lit(1), F.floor(F.col("n") * percent / 100))),
+                                           band(F.ceil(F.col("n") * 100 / percent))))).where(
+        (100 + percent) * (F.col("n") - F.col("before"))
+        >= percent * (F.col("n") + F.floor(F.pow(F.lit(SIZE_BAND), F.col("other_band")))))
+    other = early.select("shingle", F.col("band").alias("other_band"), F.col("other_band").alias("band"),
+                         *[F.col(c).alias(f"_{c}") for c in ("doc_id", "component", "n", "before")])
+    return early.join(other, ["shingle", "band", "other_band"]).where(
+        f"""doc_id < _doc_id and component != _component
+            and {100 + percent} * least(n - before, _n - _before) >= {percent} * (n + _n)""").select(
         F.col("doc_id").alias("a"), F.col("_doc_id").alias("b")).distinct()
 
 
@@ -182,11 +190,6 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _renamed(df: DataFrame, *keys: str) -> DataFrame:
-    """The other side of a self-join: all columns but ``keys`` get a leading underscore."""
-    return df.select(*keys, *[F.col(c).alias(f"_{c}") for c in df.columns if c not in keys])
-
-
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document; one document of each group is kept."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
