@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recoforge.functions.text import decode_basic_entities
@@ -133,3 +133,21 @@ def user_genre_affinity(joined: DataFrame) -> DataFrame:
     return per_tag.join(user_mean, "user_id").select(
         "user_id", "genre", "n_rated", "mean_rating",
         (F.col("mean_rating") - F.col("_user_mean")).alias("lift"))
+
+
+def weekly_popular_titles(ratings: DataFrame, n: int) -> DataFrame:
+    """The ``n`` titles most users updated in each week, with last week's rank.
+
+    Weeks start on Monday 00:00 UTC. All titles of a week are ranked by
+    distinct users, ties by id, so ``previous_rank`` may exceed ``n``.
+    """
+    day = F.floor(F.unix_micros("updated_at") / F.lit(86_400_000_000)).cast("int")
+    monday = F.date_from_unix_date(day - F.pmod(day + 3, F.lit(7)))
+    users = (ratings.select(monday.alias("week_start"), "anime_id", "user_id").distinct()
+             .groupBy("week_start", "anime_id").agg(F.count("user_id").alias("n_users")))
+    by_users = Window.partitionBy("week_start").orderBy(F.desc("n_users"), "anime_id")
+    ranked = users.withColumn("rank", F.row_number().over(by_users))
+    before = ranked.select(F.date_add("week_start", 7).alias("week_start"), "anime_id",
+                           F.col("rank").alias("previous_rank"))
+    return (ranked.where(F.col("rank") <= n).join(before, ["week_start", "anime_id"], "left")
+            .select("week_start", "rank", "anime_id", "n_users", "previous_rank"))

@@ -11,10 +11,11 @@ from recoforge.operators.collaborative import metric_rows
 from recoforge.plans import common
 from recoforge.plans.titles import titles
 from recoforge.session import fresh_dir
-from recoforge.sources.sinks import write_sorted_csv, write_table
+from recoforge.sources.sinks import read_csv_export, write_sorted_csv, write_table
 from recoforge.sources.tables import read_table
 
 SAMPLE_ROWS = 500
+WEEKLY_CHART = 10
 
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +122,24 @@ def catalog_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and genre tag: ratings given, mean rating and lift over the user's mean."""
     return stats.user_genre_affinity(common.joined_ratings(spark, data_dir))
+
+
+def weekly_popular_titles(spark: SparkSession, data_dir: str, n: int = WEEKLY_CHART) -> DataFrame:
+    """The weekly chart of titles that most users updated in their lists."""
+    return stats.weekly_popular_titles(read_table(spark, data_dir, "ratings"), n)
+
+
+def catalog_sample_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned catalog as CSV, read it back and count what changed, per column.
+
+    Changed, missing and extra rows are stored as a report table.
+    """
+    catalog = common.catalog(spark, data_dir)
+    path = fresh_dir(spark, "catalog_csv")
+    write_sorted_csv(catalog, path, order=["anime_id"])
+    compared = write_table(profile.compare_rows(
+        catalog, read_csv_export(spark, path, catalog.schema), "anime_id"),
+        fresh_dir(spark, "catalog_csv_compared"))
+    write_table(compared.where("written is null or read is null or exists(changed, c -> c)"),
+                fresh_dir(spark, "catalog_csv_changes"))
+    return profile.changes_per_column(compared, catalog.columns)

@@ -107,3 +107,24 @@ def search_option_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     results = cat.search_titles(typed, current).join(
         current.select("mal_id", "year"), "mal_id")
     return cat.option_labels(results)
+
+
+def unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search texts that find no title: how often and when they were asked.
+
+    Case and outer white space are ignored. ``n_unsafe`` counts the adult
+    titles that match: above 0, the search failed only because they are hidden.
+    """
+    current = stored_titles(spark, data_dir)
+    text = F.lower(F.regexp_replace("query_text", r"^\s+|\s+$", ""))
+    asked = (common.requests(spark, data_dir, SEARCH_KINDS, "query_text", "requested_at")
+             .withColumn("q", text).where(F.length("q") > 0)
+             .groupBy("q").agg(F.count_distinct("request_id").alias("n_requests"),
+                               F.min("requested_at").alias("first_at"),
+                               F.max("requested_at").alias("last_at")))
+    found = cat.titles_containing(asked, current).join(
+        current.select("mal_id", "sfw"), "mal_id").groupBy("q").agg(
+        F.count_if("sfw").alias("n_safe"), F.count_if(~F.col("sfw")).alias("n_unsafe"))
+    return (asked.join(found, "q", "left").where(F.coalesce("n_safe", F.lit(0)) == 0)
+            .select(F.col("q").alias("search_text"), "n_requests", "first_at", "last_at",
+                    F.coalesce("n_unsafe", F.lit(0)).cast("long").alias("n_unsafe")))

@@ -25,6 +25,8 @@ CSV_READ_OPTIONS = {
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # Stands for an unquoted empty field, so that quoted empty text stays text.
+    "nullValue": "\u0000",
 }
 
 
