@@ -4,7 +4,9 @@ A text is a sequence of line identifiers. Prefix doubling gives each suffix an
 identifier for its first 1, 2, 4, ... lines, made from two identifiers half as
 long. A run counts once it holds enough words, so each suffix is looked up by
 its shortest such prefix; suffixes that agree on it form one interval of the
-suffix array with a common prefix at least that long. The first suffix of an
+suffix array with a common prefix at least that long. A repeat may end a few
+lines later, too few for a run of their own, so the longer prefixes are looked
+up as well, up to where the next suffix takes over. The first suffix of an
 interval keeps its lines and the others lose them; overlapping runs add up to
 the maximal repeated run. Only DataFrame expressions are used.
 """
@@ -18,7 +20,7 @@ from recoforge.llm.common import read_table, stored
 
 
 def _suffixes(documents: DataFrame, min_words: int) -> DataFrame:
-    """``doc_id, suffix``: per line its number, and the key and end of its shortest long-enough run."""
+    """``doc_id, line, last, words, run``: the long-enough runs that are the shortest from their first or to their last line."""
     # Each line holds a word, so a run of min_words lines is always enough.
     levels = max(min_words - 1, 0).bit_length()
     step = documents.select("doc_id", F.expr(r"""
@@ -38,11 +40,13 @@ def _suffixes(documents: DataFrame, min_words: int) -> DataFrame:
             transform(short, (s, i) -> if(s.words + get(words{k}, i + s.lines) < {min_words},
                 struct(s.lines + {1 << k} as lines, s.words + get(words{k}, i + s.lines) as words), s))"""))
     halves = " ".join(
-        f"when s.lines + 1 >= {1 << k} then xxhash64(get(id{k}, i), get(id{k}, i + s.lines + 1 - {1 << k}), s.lines)"
+        f"when n >= {1 << k} then xxhash64(get(id{k}, i), get(id{k}, i + n - {1 << k}), n)"
         for k in reversed(range(levels + 1)))
+    # Runs from line i that the next line's shortest run does not reach beyond.
+    lengths = "sequence(s.lines + 1, greatest(s.lines, get(short, i + 1).lines) + 1)"
     return step.select("doc_id", F.explode(F.expr(f"""
-        filter(transform(short, (s, i) -> struct(
-            get(line, i) as line, get(line, i + s.lines) as last, s.words as words, case {halves} end as run)),
+        filter(flatten(transform(short, (s, i) -> transform({lengths}, n -> struct(
+            get(line, i) as line, get(line, i + n - 1) as last, s.words as words, case {halves} end as run)))),
             s -> s.last is not null)""")).alias("suffix")).select("doc_id", "suffix.*")
 
 

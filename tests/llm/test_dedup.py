@@ -50,12 +50,17 @@ def test_repeated_lines(texts, chance):
                     if run in seen:
                         gone |= set(range(full[a], full[b] + 1))
                     seen.add(run)
-                    break
         want[doc] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
     got = {r["doc_id"]: r["text"] for r in drop_repeated_lines(texts(rows), 13).collect()}
     assert got == want
 
 
+def test_repeated_lines_go_with_their_short_end(texts):
+    copy = "\n".join([" ".join(f"a{k}" for k in range(60)), " ".join(f"b{k}" for k in range(10)), "c"])
+    got = {r["doc_id"]: r["text"] for r in drop_repeated_lines(texts([(1, copy), (2, copy), (3, copy + " d")])).collect()}
+    assert got == {1: copy, 2: "", 3: "c d"}
+
+
 def test_near_duplicates(texts, chance):
     base = [chance.choice("abcdefghijkl") + str(chance.randint(0, 99)) for _ in range(150)]
     rows = ODD + [(5, "a b"), (6, "A  b"), (7, "a")]
