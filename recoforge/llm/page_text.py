@@ -6,7 +6,8 @@ aligned by their longest common subsequence, and shared lines are deleted as
 part of the frame. Two things temper this: elements that are a frame by their
 tag, class or role are left out from the start, and lines inside the page's
 article element are never deleted, because copies of an article often have
-neighbouring URLs.
+neighbouring URLs. An article is read even if an element around it looks like
+a frame, as whole pages are often wrapped in a form or a layout element.
 """
 
 from __future__ import annotations
@@ -61,6 +62,8 @@ class _Lines(HTMLParser):
         hidden = tag in HIDDEN or (tag == "header" and not self.article) or "hidden" in named or (
             tag not in ("html", "body") and not article
             and FRAME.search(" ".join(named.get(k, "") for k in ("class", "id", "role"))) is not None)
+        if article and not self.article:
+            hidden -= self.hidden  # counts from zero again until the article ends
         self.open.append((tag, hidden, article))
         self.hidden += hidden
         self.article += article
