@@ -16,7 +16,8 @@ BLANKS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5  # words in a window that counts as repeated
 
-# The commonest function words of the languages the rules are meant for.
+# The commonest function words of some languages. Texts in other languages, or in
+# an unknown one, are not judged by them.
 STOP_WORDS = {
     "en": "the of and to a in is that it was for on are with as be by this from or an not".split(),
     "de": "der die und in den von zu das mit sich auf für ist im dem nicht ein eine als auch".split(),
@@ -40,23 +41,26 @@ def measures(documents: DataFrame) -> DataFrame:
     """Add the measures that the rules use to ``documents`` (column ``text``).
 
     Words are runs of characters other than ASCII white space. A null text has
-    no words, lines or symbols. Columns of ``documents`` that have the name of a
-    measure are replaced.
+    no words, lines or symbols. ``n_stop_words`` is null, which breaks no rule,
+    unless column ``lang`` names a language with a list of them. Columns of
+    ``documents`` that have the name of a measure are replaced.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words",
              "n_repeat_words"]
     rest = [c for c in documents.columns if c.lower() not in names]
     text = F.coalesce(F.col("text"), F.lit(""))
-    step = documents.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"), text.alias("text"))
+    lang = F.col("lang") if "lang" in documents.columns else F.lit(None).cast("string")
+    listed = F.lower(F.regexp_extract(lang, "^[A-Za-z]+", 0)).isin(*STOP_WORDS)  # 'en-GB' is 'en'
+    step = documents.select(F.struct(*[F.col(f"`{c}`") for c in rest]).alias("row"), text.alias("text"), listed.alias("listed"))
     step = step.select(
-        "row", "text",
+        "row", "text", "listed",
         F.expr(r"filter(split(text, '[\\x20\\x09-\\x0D]+'), w -> w != '')").alias("words"),
         F.expr(r"filter(split(text, '\n'), l -> l rlike '[^\\x20\\x09-\\x0D]')").alias("lines"))
     stop = ", ".join(f"'{w}'" for w in sorted({w for ws in STOP_WORDS.values() for w in ws}))
     step = step.select(
         "row", "text", "words", "lines",
         F.expr("transform(words, w -> xxhash64(w))").alias("hashes"),
-        F.expr(f"size(filter(words, w -> lower(w) in ({stop})))").cast("long").alias("n_stop_words"))
+        F.expr(f"if(listed, size(filter(words, w -> lower(w) in ({stop}))), null)").cast("long").alias("n_stop_words"))
     nth = ", ".join(f"get(hashes, i + {k})" for k in range(WINDOW))
     step = step.withColumn("windows", F.expr(
         f"if(size(hashes) < {WINDOW}, array(), transform(sequence(0, size(hashes) - {WINDOW}), "
@@ -102,14 +106,14 @@ def verdict(rules: list[tuple] = RULES) -> Column:
 
 def keep_good(documents: DataFrame, rules: list[tuple] = RULES) -> DataFrame:
     """The documents that keep every rule, with their own columns only."""
-    tagged = documents.select(F.struct("*").alias("document"), "text")
+    tagged = documents.select(F.struct("*").alias("document"), "text", *[c for c in documents.columns if c == "lang"])
     # Not a filter: pushed below the projection, it would repeat every measure.
     return measures(tagged).select(F.inline(F.when(verdict(rules).isNull(), F.array("document"))))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and whether the quality rules keep it."""
-    rated = measures(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    rated = measures(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return rated.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
