@@ -18,12 +18,25 @@ from recoforge.llm.common import read_table
 ROUNDS = 8  # even, so that both halves return to their places
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
+# Phone numbers, told apart by where digits and separators stand, never by the
+# digits that a pseudonym changes, so that a pseudonym is found again.
+AREA_FIRST = "(?:[(][0-9]{3}[)] ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+# A country code and 8 to 15 digits in all, in any grouping: +49 (0)30 / 1234567.
+INTERNATIONAL = r"\+[1-9](?:(?:[ .]| ?[()/-] ?)?\d){7,14}"
+# A trunk 0 and 9 to 12 digits in all: pairs (06.12.34.56.78), or an area code and the
+# rest (030 1234567). Neither a card number in groups nor a date and what follows it.
+PAIRS = r"0\d(?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8})"
+TRUNK = r"(?!\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d|\d{6}[ -]\d{4})|\d\d-\d\d-)(?:" + "|".join(
+    rf"(?:\(0\d{{{n}}}\) ?|0\d{{{n}}}(?: ?[/-] ?| ))\d\d(?:[ -]?\d){{{6 - n},{9 - n}}}" for n in range(1, 6)) + ")"
+# Nine digits without a trunk 0: 912 345 678, 612 34 56 78, 91 234 56 78.
+NINE = r"[6-9]\d(?:\d(?:[ -]\d{3}){2}|\d(?:[ -]\d\d){3}|[ -]\d{3}(?:[ -]\d\d){2})"
+
 # What counts as personal data. Possessive repeats keep the search linear.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}",
     "address": rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\w)",
     "date": r"(?<![\w.-])(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    "phone": rf"(?<![\w.])(?:(?:\+\d{{1,3}}[ .-]?)?{AREA_FIRST}|{INTERNATIONAL}|{PAIRS}|{TRUNK}|{NINE})(?!\w)",
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
     "token": r"(?<!\w)(?:[0-9a-f]{64}|[0-9a-f]{40}|[0-9a-f]{32})(?!\w)",
 }
@@ -76,8 +89,8 @@ def _pseudonym(key: str, inverse: bool) -> str:
     places = f"array(struct(bigint({day} div {CALENDAR[1]}) as v, {CALENDAR[0]}L as m), struct(bigint({day} % {CALENDAR[1]}) as v, {CALENDAR[1]}L as m))"
     date = (f"element_at(transform(array({_permute(places, key + '/date', inverse)}), p -> "
             f"string(date_add(date'{FIRST_DAY}', int(p[0].v * {CALENDAR[1]} + p[1].v)))), 1)")
-    # A phone number keeps its country code, a card number its separators.
-    code = r"regexp_extract(m, '^([+][0-9]{1,3}[ .-]?)?', 0)"
+    # A phone number keeps its country code, or the first digit if that tells its format; a card number its separators.
+    code = f"regexp_extract(m, '^(?:[+][0-9]{{1,3}}[ .-]?|(?!{AREA_FIRST}$)[(]?[0-9])?', 0)"
     phone = f"concat({code}, {_rewrite(f'substr(m, length({code}) + 1)', number, False, key + '/phone', inverse)})"
     body = _rewrite("substr(m, 1, length(m) - 1)", number, False, key + "/card", inverse)
     plain = "regexp_replace(b, '[^0-9]', '')"
