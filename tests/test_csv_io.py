@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from conftest import assert_same_rows
+from helpers import assert_same_rows
 
 from recoforge import schemas
 from recoforge.plans import profiles

@@ -3,7 +3,7 @@ the lazy zero fill, each against a direct computation."""
 
 import random
 
-from conftest import assert_same_rows
+from helpers import assert_same_rows
 
 from recoforge.operators import collaborative as cf
 from recoforge.operators.pairs import pair_dot_products
