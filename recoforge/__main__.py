@@ -15,10 +15,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from recoforge.plans import (approx, collaborative, content, picks, profiles, rankings, similar,
-                             status, titles)
+from recoforge.plans import (approx, collaborative, content, histories, picks, profiles, rankings,
+                             similar, status, titles)
 from recoforge.session import DEFAULT_CONF
 from recoforge.streaming import jobs as streams
+from recoforge.streaming import recommendations
 
 JOBS = {
     f.__name__: f for f in [
@@ -50,6 +51,8 @@ JOBS = {
         streams.stream_upsert_titles, streams.stream_upsert_pick_lists,
         streams.stream_upsert_ratings, streams.stream_title_daily_ratings,
         streams.stream_search_requests, streams.stream_extract_rankings,
+        recommendations.stream_recommend_from_saved_model,
+        histories.watched_together, histories.evaluate_recommenders,
     ]
 }
 

@@ -565,3 +565,75 @@ SELECT r.user_id, g.tag AS genre, CAST(count(*) AS BIGINT) AS n_rated, avg(r.rat
        avg(r.rating_user) - max(m.mu) AS lift
 FROM rated r JOIN tags g USING (anime_id) JOIN user_mean m USING (user_id)
 GROUP BY r.user_id, g.tag"""
+
+# Answers from the saved model: as the collaborative requests, but over all users.
+SAVED_MODEL_ANSWERS_SQL = "WITH" + (_MATRIX + _NAME_NEIGHBOURS).replace("user_id <= 10000", "TRUE") + """,
+first_titles AS (
+  SELECT name, min(anime_id) AS anime_id, arg_min(type, anime_id) AS type,
+         arg_min(genre, anime_id) AS genre
+  FROM clean_catalog GROUP BY name),
+reqs AS (SELECT DISTINCT request_id, seed_name FROM seed_requests WHERE kind = 'collaborative')
+SELECT q.request_id, CAST(r.rk AS INT) AS rank, r.neighbour AS name, r.similarity,
+       t.anime_id, t.type, t.genre
+FROM reqs q JOIN ranked r ON r.seed = q.seed_name JOIN first_titles t ON t.name = r.neighbour
+WHERE r.rk <= 10"""
+
+WATCHED_TOGETHER_SQL = "WITH" + _CLEAN + """,
+watched AS (SELECT DISTINCT user_id, anime_id FROM joined),
+sizes AS (SELECT anime_id, count(*) AS n FROM watched GROUP BY anime_id),
+common AS (
+  SELECT a.anime_id AS a, b.anime_id AS b, count(*) AS n_common
+  FROM watched a JOIN watched b ON a.user_id = b.user_id AND a.anime_id <> b.anime_id GROUP BY 1, 2),
+scored AS (
+  SELECT a, b, n_common, n_common / (x.n + y.n - n_common) AS overlap
+  FROM common JOIN sizes x ON x.anime_id = a JOIN sizes y ON y.anime_id = b),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY a ORDER BY overlap DESC, n_common DESC, b) AS rk FROM scored)
+SELECT a AS anime_id, CAST(rk AS INT) AS rank, b AS neighbour_id, CAST(n_common AS BIGINT) AS n_common, overlap
+FROM placed WHERE rk <= 10"""
+
+# Each user's last title and the one before it; the models see everything but the last.
+EVALUATE_RECOMMENDERS_SQL = "WITH" + _CLEAN + """,
+firsts AS (SELECT user_id, anime_id, min(updated_at) AS first_at FROM joined GROUP BY 1, 2),
+backwards AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY first_at DESC, anime_id DESC) AS back FROM firsts),
+tests AS (
+  SELECT t.user_id, s.anime_id AS seed, t.anime_id AS target
+  FROM backwards t JOIN backwards s ON s.user_id = t.user_id AND t.back = 1 AND s.back = 2),
+training AS (
+  SELECT j.* FROM joined j LEFT JOIN tests t ON t.user_id = j.user_id AND t.target = j.anime_id
+  WHERE t.user_id IS NULL),
+means AS (
+  SELECT user_id, anime_id, avg(rating_user) AS mean_rating FROM training
+  WHERE rating_user IS NOT NULL GROUP BY user_id, anime_id),
+stats AS (
+  SELECT *, avg(mean_rating) OVER w AS mu, max(mean_rating) OVER w - min(mean_rating) OVER w AS spread
+  FROM means WINDOW w AS (PARTITION BY user_id)),
+cells AS (SELECT user_id, anime_id, (mean_rating - mu) / spread AS z FROM stats WHERE spread > 0 AND mean_rating <> mu),
+norms AS (SELECT anime_id, sqrt(sum(z * z)) AS norm FROM cells GROUP BY anime_id),
+sims AS (
+  SELECT a.anime_id AS src, b.anime_id AS dst, sum(a.z * b.z) / (max(x.norm) * max(y.norm)) AS similarity
+  FROM cells a JOIN cells b ON a.user_id = b.user_id AND a.anime_id <> b.anime_id
+  JOIN norms x ON x.anime_id = a.anime_id JOIN norms y ON y.anime_id = b.anime_id GROUP BY 1, 2),
+universe AS (SELECT DISTINCT anime_id FROM means),
+collaborative AS (
+  SELECT s.anime_id AS seed, u.anime_id AS found,
+         row_number() OVER (PARTITION BY s.anime_id
+                            ORDER BY round(coalesce(x.similarity, 0), 6) DESC, u.anime_id) AS rk
+  FROM universe s JOIN universe u ON u.anime_id <> s.anime_id
+  LEFT JOIN sims x ON x.src = s.anime_id AND x.dst = u.anime_id),
+content AS (SELECT anime_id AS seed, neighbour_id AS found, rank AS rk FROM (""" + ITEM_NEIGHBOURS_CONTENT_SQL + """)),
+crowd AS (SELECT anime_id, count(DISTINCT user_id) AS n FROM training GROUP BY anime_id),
+popular AS (
+  SELECT s.seed, c.anime_id AS found, row_number() OVER (PARTITION BY s.seed ORDER BY c.n DESC, c.anime_id) AS rk
+  FROM (SELECT DISTINCT seed FROM tests) s JOIN crowd c ON c.anime_id <> s.seed),
+hits AS (
+  SELECT 'collaborative' AS recommender, t.user_id FROM tests t JOIN collaborative r
+    ON r.seed = t.seed AND r.found = t.target AND r.rk <= 10
+  UNION ALL SELECT 'content', t.user_id FROM tests t JOIN content r ON r.seed = t.seed AND r.found = t.target
+  UNION ALL SELECT 'popular', t.user_id FROM tests t JOIN popular r
+    ON r.seed = t.seed AND r.found = t.target AND r.rk <= 10)
+SELECT recommender, CAST((SELECT count(*) FROM tests) AS BIGINT) AS n_users, CAST(count(h.user_id) AS BIGINT) AS n_hits,
+       count(h.user_id) / nullif((SELECT count(*) FROM tests), 0) AS hit_rate
+FROM (VALUES ('collaborative'), ('content'), ('popular')) AS names(recommender)
+LEFT JOIN hits h USING (recommender) GROUP BY recommender"""

@@ -98,6 +98,12 @@ SEARCH_ANSWERS = StructType([
     StructField("request_id", LongType()), StructField("rank", IntegerType()),
     StructField("mal_id", LongType()), StructField("title", StringType()),
 ])
+SAVED_MODEL_ANSWERS = StructType([
+    StructField("request_id", LongType()), StructField("rank", IntegerType()),
+    StructField("name", StringType()), StructField("similarity", DoubleType()),
+    StructField("anime_id", LongType()), StructField("type", StringType()),
+    StructField("genre", StringType()),
+])
 RANKING_ROWS = StructType([
     StructField("page_id", LongType()), StructField("page_offset", IntegerType()),
     StructField("row_pos", IntegerType()), StructField("rank", StringType()),
