@@ -37,6 +37,11 @@ ENGLISH_STOP_WORDS = (
 ).split()
 
 
+def strip(text: Column) -> Column:
+    """``text`` without white space of any kind at either end."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def word_tokens(text: Column) -> Column:
     """Array of lower-case word tokens of ``text`` (null text gives an empty array)."""
     return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0),
@@ -57,10 +62,13 @@ def decode_basic_entities(text: Column) -> Column:
 ENTITY = r"&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
 
 
+# All named entities and their characters as one text, which Spark turns into a map once.
+_NAMED_ENTITIES = "\x02".join(f"&{name}\x01{char}" for name, char in html5.items() if name.endswith(";"))
+
+
 def _character(entity: Column) -> Column:
     """The character of one entity; an unknown entity stays as it is."""
-    named = F.create_map(*[F.lit(v) for name, char in html5.items() if name.endswith(";")
-                           for v in (f"&{name}", char)])
+    named = F.str_to_map(F.lit(_NAMED_ENTITIES), F.lit("\x02"), F.lit("\x01"))
     digits = F.regexp_replace(entity, "[&#;]", "")
     is_hex = F.lower(F.substring(digits, 1, 1)) == "x"
     code = F.when(is_hex, F.conv(F.substring(digits, 2, 6), 16, 10)).otherwise(digits).try_cast("int")
@@ -72,7 +80,7 @@ def _character(entity: Column) -> Column:
 
 def decode_html_entities(text: Column) -> Column:
     """Decode numeric entities and the whole public set of named ones, each once."""
-    found = F.regexp_extract_all(text, F.lit(ENTITY), 0)
-    decoded = F.zip_with(F.split(text, ENTITY, -1), F.transform(found, _character),
+    found = F.transform(F.regexp_extract_all(text, F.lit(ENTITY), 0), _character)
+    decoded = F.zip_with(F.split(text, ENTITY, -1), found,
                          lambda between, char: F.concat(between, F.coalesce(char, F.lit(""))))
     return F.when(F.contains(text, F.lit("&")), F.array_join(decoded, "")).otherwise(text)

@@ -157,7 +157,7 @@ elems AS (
   WHERE json_type(body, '$.data') = 'ARRAY'),
 versions AS (
   SELECT CAST(json_extract(e, '$.mal_id') AS DOUBLE) AS mid,
-         json_extract_string(e, '$.title') AS title,
+         json_extract_string(e, '$.title') AS title, json_extract_string(e, '$.type') AS type,
          CAST(CAST(json_extract(e, '$.year') AS DOUBLE) AS INT) AS year,
          json_extract_string(e, '$.season') AS season,
          CAST(json_extract(e, '$.score') AS DOUBLE) AS score,
@@ -237,7 +237,7 @@ SELECT mood, CAST(rank AS INT) AS rank, mal_id, title, score FROM (
 
 _SEARCH = """,
 reqs AS (
-  SELECT DISTINCT request_id, trim(query_text) AS q FROM seed_requests
+  SELECT DISTINCT request_id, regexp_replace(query_text, '^[\\s\\v\\pZ]+|[\\s\\v\\pZ]+$', '', 'g') AS q FROM seed_requests
   WHERE kind IN ('search', 'community', 'similar')),
 found AS (
   SELECT request_id, CAST(rank AS INT) AS rank, mal_id, title FROM (
@@ -637,3 +637,24 @@ SELECT recommender, CAST((SELECT count(*) FROM tests) AS BIGINT) AS n_users, CAS
        count(h.user_id) / nullif((SELECT count(*) FROM tests), 0) AS hit_rate
 FROM (VALUES ('collaborative'), ('content'), ('popular')) AS names(recommender)
 LEFT JOIN hits h USING (recommender) GROUP BY recommender"""
+
+COMPLETE_CATALOG_SQL = "WITH" + _TITLES + """,
+records AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY mal_id
+                                              ORDER BY fetched_at DESC, payload_id DESC, pos) AS rn
+                 FROM good_versions) WHERE rn = 1),
+api AS (
+  SELECT mal_id, title AS name, type,
+         nullif(array_to_string(list_filter(list_transform(genres, lambda g: g.name), lambda n: n IS NOT NULL), ', '), '') AS genre,
+         CAST(nullif(episodes, 0) AS VARCHAR) AS episodes, nullif(score, 0) AS rating, members
+  FROM records)
+SELECT coalesce(c.anime_id, a.mal_id) AS anime_id, coalesce(c.name, a.name) AS name, coalesce(c.genre, a.genre) AS genre,
+       coalesce(c.type, a.type) AS type, coalesce(c.episodes, a.episodes) AS episodes,
+       coalesce(c.rating, a.rating) AS rating, coalesce(c.members, a.members) AS members,
+       CASE WHEN c.anime_id IS NULL THEN 'api'
+            WHEN (c.name IS NULL AND a.name IS NOT NULL) OR (c.genre IS NULL AND a.genre IS NOT NULL)
+              OR (c.type IS NULL AND a.type IS NOT NULL) OR (c.episodes IS NULL AND a.episodes IS NOT NULL)
+              OR (c.rating IS NULL AND a.rating IS NOT NULL) OR (c.members IS NULL AND a.members IS NOT NULL)
+            THEN 'filled' ELSE 'catalog' END AS origin
+FROM (SELECT DISTINCT anime_id, name, genre, type, episodes, rating, members FROM anime) c
+FULL JOIN api a ON a.mal_id = c.anime_id"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recoforge.functions.display import tag_text
+from recoforge.functions.text import strip
 from recoforge.operators import catalog as cat
 from recoforge.plans import common
 from recoforge.session import fresh_dir
@@ -41,6 +42,15 @@ def parse_title_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(payloads.current_titles(versions), fresh_dir(spark, "titles"))
 
 
+def complete_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog export completed from current API titles; stored as a table."""
+    versions, _ = payloads.parse_title_payloads(read_table(spark, data_dir, "title_payloads"))
+    records = payloads.current_records(
+        versions, ["mal_id", "title", "type", "episodes", "score", "members", "genres"])
+    return write_table(cat.complete_catalog(read_table(spark, data_dir, "anime"), records),
+                       fresh_dir(spark, "complete_catalog"))
+
+
 def title_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored version of every title with its validity interval.
 
@@ -103,7 +113,7 @@ def search_option_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick-list options of every non-empty search's results."""
     current = stored_titles(spark, data_dir)
     reqs = common.requests(spark, data_dir, SEARCH_KINDS, "query_text")
-    typed = reqs.where(F.length(F.trim(F.col("query_text"))) > 0)
+    typed = reqs.where(F.length(strip(F.col("query_text"))) > 0)
     results = cat.search_titles(typed, current).join(
         current.select("mal_id", "year"), "mal_id")
     return cat.option_labels(results)
@@ -116,7 +126,7 @@ def unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     titles that match: above 0, the search failed only because they are hidden.
     """
     current = stored_titles(spark, data_dir)
-    text = F.lower(F.regexp_replace("query_text", r"^\s+|\s+$", ""))
+    text = F.lower(strip(F.col("query_text")))
     asked = (common.requests(spark, data_dir, SEARCH_KINDS, "query_text", "requested_at")
              .withColumn("q", text).where(F.length("q") > 0)
              .groupBy("q").agg(F.count_distinct("request_id").alias("n_requests"),

@@ -17,13 +17,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC days, adaptive execution with skew
-# splitting, and no web UI.
+# splitting, and no web UI. Recording the Python line of every column function
+# makes large expressions slow to build.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -25,12 +25,22 @@ def _envelope(payloads: DataFrame) -> DataFrame:
     return payloads.withColumn("_env", F.from_json("body", _ENVELOPE, _ENVELOPE_OPTIONS))
 
 
+def _is_text(payload_body: Column) -> Column:
+    """True where ``data`` is JSON text, which may itself look like an object or a list.
+
+    Only bodies with some text under a key of that name are looked at closely.
+    """
+    data = F.variant_get(F.try_parse_json(payload_body), "$.data", "variant")
+    return F.when(F.regexp_like(payload_body, F.lit(r'"data"\s*:\s*"')),
+                  F.coalesce(F.schema_of_variant(data) == "STRING", F.lit(False))).otherwise(False)
+
+
 def _quarantine_reason(data_ok: Column) -> Column:
     return (F.when(F.col("status") != OK_STATUS, F.lit("bad_status"))
             .when(F.col("_env").isNull() | F.col("_env._corrupt").isNotNull(),
                   F.lit("malformed_json"))
             .when(F.col("_env.data").isNull(), F.lit("missing_data"))
-            .when(~data_ok, F.lit("unexpected_data")))
+            .when(~data_ok | _is_text(F.col("body")), F.lit("unexpected_data")))
 
 
 def _is_object(text: Column) -> Column:
@@ -78,6 +88,7 @@ def parse_title_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     versions = objects.select(
         integral(t["mal_id"]).alias("mal_id"),
         t["title"].alias("title"),
+        t["type"].alias("type"),
         t["year"].try_cast("int").alias("year"),
         t["season"].alias("season"),
         t["score"].alias("score"),
@@ -115,10 +126,14 @@ def current_titles(versions: DataFrame) -> DataFrame:
 
     A title listed twice in one body keeps its first occurrence.
     """
-    values = [c for c in TITLE_COLUMNS if c != "mal_id"]
+    return current_records(versions, TITLE_COLUMNS)
+
+
+def current_records(versions: DataFrame, columns: list[str]) -> DataFrame:
+    """Chosen ``columns`` of the current records (see :func:`current_titles`)."""
     return latest_per_key(
-        versions, "mal_id", values,
-        [F.col("fetched_at"), F.col("payload_id"), -F.col("pos")]).select(*TITLE_COLUMNS)
+        versions, "mal_id", [c for c in columns if c != "mal_id"],
+        [F.col("fetched_at"), F.col("payload_id"), -F.col("pos")]).select(*columns)
 
 
 def parse_pick_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:

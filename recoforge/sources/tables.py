@@ -17,19 +17,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a catalog CSV export (header row, quoted fields, doubled quotes)."""
-    return _read_csv(spark, path, schemas.ANIME)
+    """Read a catalog CSV export (header row, quoted fields, doubled quotes).
+
+    Names may hold line breaks, so each file is read by one task.
+    """
+    return _read_csv(spark, path, schemas.ANIME, line_breaks=True)
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a ratings CSV export (``user_id, anime_id, rating[, updated_at]``)."""
-    return _read_csv(spark, path, schemas.RATINGS)
+    """Read a ratings CSV export (``user_id, anime_id, rating[, updated_at]``).
+
+    Its fields hold no line breaks, so a large file is split among many tasks.
+    """
+    return _read_csv(spark, path, schemas.RATINGS, line_breaks=False)
 
 
-def _read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, schema, line_breaks: bool) -> DataFrame:
     from pyspark.sql import functions as F
 
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", line_breaks)
            .option("mode", "PERMISSIVE").schema(
                schemas._struct(*[(f.name, schemas.StringType()) for f in schema.fields]))
            .csv(path))

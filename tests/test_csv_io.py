@@ -48,3 +48,14 @@ def test_ratings_csv_reader_maps_null_tokens(spark):
         fh.write("2,10,N/A,\n")
     rows = sorted(tuple(r)[:3] for r in read_ratings_csv(spark, folder).collect())
     assert rows == [(1, 10, 8), (1, 11, -1), (2, 10, None)]
+
+
+def test_one_ratings_file_is_read_by_many_tasks(spark, tmp_path):
+    rows = spark.range(50_000).selectExpr("id AS user_id", "id % 9 AS anime_id", "8 AS rating", "now() AS updated_at")
+    write_sorted_csv(rows, str(tmp_path / "csv"), order=["user_id"], single_file=True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        read = read_ratings_csv(spark, str(tmp_path / "csv"))
+        assert read.rdd.getNumPartitions() > 5 and read.where("rating = 8").count() == 50_000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from recoforge import schemas
 from recoforge.functions.text import decode_html_entities
 from recoforge.operators.graph import connected_components
 from recoforge.sources.payloads import parse_title_payloads
-from recoforge.sources.rankings import information_text, rank_text
+from recoforge.sources.rankings import extract_ranking_rows
 
 
 def test_ids_beyond_double_precision_stay_apart(spark):
@@ -30,9 +31,9 @@ def test_entities(spark):
 def test_nested_elements(spark):
     row = ('<td><span class="x"><span class="lightLink top-anime-rank-text rank1">7</span></span></td>'
            '<div class="outer"><div class="information">TV <div>12 eps</div> now</div></div>')
-    got = spark.createDataFrame([(row,)], "r string").select(
-        rank_text(F.col("r")), information_text(F.col("r"))).first()
-    assert tuple(got) == ("7", "TV 12 eps now")
+    pages = spark.createDataFrame([(1, 0, None, f'<tr class="ranking-list">{row}</tr>')], schemas.RANKING_PAGES)
+    got = extract_ranking_rows(pages).first()
+    assert (got.rank, got.information) == ("7", "TV 12 eps now")
 
 
 def test_long_chain_is_one_component(spark):

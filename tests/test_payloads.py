@@ -17,6 +17,7 @@ TITLE_BODIES = [
     (3, "anime", 8, T0, 200, '{"data": {"mal_id": 8, "title": "B"'),
     (4, "anime", 9, T0, 500, '<html>error</html>'),
     (5, "anime", 10, T0, 200, '{"data": null}'),
+    (6, "anime", 11, T0, 200, '{"data": "{\\"mal_id\\": 11}"}'),  # text that looks like a title
 ]
 
 
@@ -29,7 +30,7 @@ def test_awkward_title_bodies(spark):
     assert got[5].episodes == 0 and got[5].score == 0.0 and got[5].genres == []
     assert got[7].themes[0].mal_id is None and got[7].themes[0].name == "X"
     reasons = {r.payload_id: r.reason for r in quarantine.collect()}
-    assert reasons == {3: "malformed_json", 4: "bad_status", 5: "missing_data"}
+    assert reasons == {3: "malformed_json", 4: "bad_status", 5: "missing_data", 6: "unexpected_data"}
 
 
 def test_awkward_pick_bodies(spark):
@@ -39,6 +40,7 @@ def test_awkward_pick_bodies(spark):
         (2, 5, T0 - dt.timedelta(days=1), 200, '{"data": [{"entry": {"mal_id": 1}}]}'),
         (3, 6, T0, 429, '{"status": 429}'),
         (4, 7, T0, 200, '{"data": {"entry": 1}}'),
+        (5, 7, T0, 200, '{"data" : "[1, 2]"}'),
     ]
     df = spark.createDataFrame(rows, schemas.PICK_PAYLOADS)
     lists, quarantine = payloads.parse_pick_payloads(df)
@@ -47,4 +49,4 @@ def test_awkward_pick_bodies(spark):
     assert edges == [(5, 0, 9, 3), (5, 1, None, None), (5, 2, None, None), (5, 3, None, None),
                      (5, 4, None, None)]
     assert {r.payload_id: r.reason for r in quarantine.collect()} == {
-        3: "bad_status", 4: "unexpected_data"}
+        3: "bad_status", 4: "unexpected_data", 5: "unexpected_data"}

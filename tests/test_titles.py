@@ -5,6 +5,7 @@ import os
 import pytest
 from helpers import assert_same_rows, data_root, duckdb_rows
 
+from recoforge.operators import catalog as cat
 from recoforge.plans import reference_sql as ref
 from recoforge.plans import titles as pt
 
@@ -18,6 +19,7 @@ CASES = [
     ("airing_now", ref.AIRING_NOW_SQL, pt.airing_now),
     ("browse_by_mood", ref.BROWSE_BY_MOOD_SQL, pt.browse_by_mood),
     ("search_titles", ref.SEARCH_TITLES_SQL, pt.search_titles),
+    ("complete_catalog", ref.COMPLETE_CATALOG_SQL, pt.complete_catalog),
     ("search_option_labels", ref.SEARCH_OPTION_LABELS_SQL, pt.search_option_labels),
 ]
 
@@ -28,3 +30,27 @@ def test_title_jobs_match_sql(spark, folder, name, sql, job):
     data_dir = os.path.join(data_root(), folder)
     cols, rows = duckdb_rows(data_dir, sql)
     assert_same_rows(job(spark, data_dir), rows, columns=cols)
+
+
+def test_search_ignores_outer_white_space_of_any_kind(spark):
+    titles = spark.createDataFrame([(1, "Blue Harbor", 5, True, 7.0), (2, "Red", 9, True, 8.0)],
+                                   "mal_id long, title string, members long, sfw boolean, score double")
+    asked = spark.createDataFrame([(1, "\tblue harbor\r\n"), (2, "\u00a0red\x0b"), (3, "\t\n")],
+                                  "request_id long, query_text string")
+    got = sorted(tuple(r)[:3] for r in cat.search_titles(asked, titles).collect())
+    assert got == [(1, 1, 1), (2, 1, 2), (3, 1, 2), (3, 2, 1)]
+
+
+def test_catalog_values_are_never_replaced(spark):
+    # Made-up titles: one with gaps, one complete, one only in the API, one without a record.
+    anime = spark.createDataFrame(
+        [(1, "A", None, "TV", "Unknown", None, None), (2, "B", "Drama", "TV", "3", 7.0, 5), (4, "D", None, None, "1", 1.0, 1)],
+        "anime_id long, name string, genre string, type string, episodes string, rating double, members long")
+    records = spark.createDataFrame(
+        [(1, "x", "Movie", 12, 0.0, 8, [(1, "Action"), (2, None), (3, "Sci-Fi")]), (2, "y", "OVA", 9, 9.0, 9, []),
+         (3, "C", None, 0, 5.5, None, [])],
+        "mal_id long, title string, type string, episodes int, score double, members long, "
+        "genres array<struct<mal_id: long, name: string>>")
+    assert_same_rows(cat.complete_catalog(anime.union(anime), records), [
+        (1, "A", "Action, Sci-Fi", "TV", "Unknown", None, 8, "filled"), (2, "B", "Drama", "TV", "3", 7.0, 5, "catalog"),
+        (3, "C", None, None, None, 5.5, None, "api"), (4, "D", None, None, "1", 1.0, 1, "catalog")])
