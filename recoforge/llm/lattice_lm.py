@@ -5,9 +5,14 @@ of segmentations. The word's probability is the sum over all of them, from a
 forward recursion in log space, and a text's is the product over its words.
 The pieces come from an existing tokenizer; their scores are expected piece
 counts over the words of the training corpus, from the same recursion run both
-ways. Each training word is a piece of its own as well, with its count in the
-text's group (its language) as score; what absolute discounting takes from
-those counts is the weight of all other segmentations.
+ways. Each training word is a piece of its own as well, with its count as score;
+what absolute discounting takes from those counts is the weight of all other
+segmentations.
+
+Training texts may come in groups, such as languages, each with word counts of its
+own. A text's probability is then the sum over all groups, so nothing but the text
+decides it. Every distinct word runs through the lattice once; texts only add up
+the scores of their words.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ from recoforge.llm.common import combine, read_table, split_words, stored, text_
 from recoforge.llm.packing import word_tokenizer_file
 
 COMMON_WORDS = 200_000  # words whose counts every task holds; all others are joined
-ROUNDS = 2  # re-estimations of the piece scores
+ROUNDS = 3  # re-estimations of the piece scores
 DISCOUNT = 0.75  # taken from each word's count in favour of shorter pieces
 MAX_GROUPS = 16  # groups with word counts of their own; smaller ones share one
 PREFIX_BITS = 22
@@ -144,21 +149,25 @@ def _with_blank(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_counts(texts: DataFrame, groups: int = 1) -> DataFrame:
-    """``word, n, by_group``: how often each lower-cased word occurs in ``texts``.
+    """``word, n, by_group``: how often each lower-cased word occurs in the training texts.
 
-    ``texts``: ``text`` and ``group``, a number below ``groups``.
+    ``texts``: ``text`` and ``group``, a number below ``groups``, or null for texts that
+    aren't learned from; words that only they hold have the count 0.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, limit=16 << 20):
+        for batch in text_slices(batches):
             owner, codes, words = split_words(batch.column("text"))
-            group = batch.column("group").to_numpy()[owner].astype(np.int64)
-            pair, n = np.unique(codes * np.int64(groups) + group, return_counts=True)
+            group = pc.fill_null(batch.column("group"), groups).to_numpy()[owner].astype(np.int64)
+            pair, n = np.unique(codes * np.int64(groups + 1) + group, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [words.take(pa.array(pair // groups)).cast(pa.string()), pa.array(pair % groups), pa.array(n)],
+                [words.take(pa.array(pair // (groups + 1))).cast(pa.string()), pa.array(pair % (groups + 1)), pa.array(n)],
                 names=["word", "group", "n"])
+
+    def total(rows: Column) -> Column:
+        return F.sum(F.when(rows, F.col("n")).otherwise(0))
     return texts.select("text", "group").mapInArrow(count, "word string, group long, n long").groupBy("word").agg(
-        F.sum("n").alias("n"),
-        F.array(*[F.sum(F.when(F.col("group") == g, F.col("n")).otherwise(0)) for g in range(groups)]).alias("by_group"))
+        total(F.col("group") < groups).alias("n"),
+        F.array(*[total(F.col("group") == g) for g in range(groups)]).alias("by_group"))
 
 
 def fit_scores(counts: DataFrame, pieces: list[bytes], rounds: int = ROUNDS) -> Lattice:
@@ -190,39 +199,47 @@ def fit_scores(counts: DataFrame, pieces: list[bytes], rounds: int = ROUNDS) ->
     return lattice
 
 
-def _score(lattice, common, sizes, spelled):
-    """Arrow function: texts to scores, with the rare words still to be looked up.
+def _word_scores(lattice, sizes: np.ndarray, spelled: np.ndarray):
+    """Arrow function: words to their log10 probability in each group.
 
-    ``common``: words and their counts by group. ``sizes``: training words of
-    each group. ``spelled``: log10 of the share left to segmentations.
+    ``sizes``: training words of each group. ``spelled``: log10 of the share left to
+    other segmentations.
     """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table = common.value
-        total = table.sum(axis=1)
-        for batch in text_slices(batches, limit=16 << 20):
-            owner, codes, words = split_words(batch.column("text"))
-            n, group = batch.num_rows, batch.column("group").to_numpy().astype(np.int64)
-            subword = lattice.value.forward(*_with_blank(words))[0] / np.log(10) if len(codes) else np.zeros(0)
-            place = pc.fill_null(pc.index_in(words, known), -1).to_numpy(zero_copy_only=False)
-            is_rare = (place < 0)[codes]
-            rare, near = np.flatnonzero(is_rare), np.flatnonzero(~is_rare)
-            of, at = owner[near], place[codes[near]]
-            whole = np.maximum(table[at, group[of]] - DISCOUNT, 0) / sizes[group[of]]
-            spelling = subword[codes[near]] + spelled[group[of]]
+        for batch in text_slices(batches, "word", limit=1 << 20):
+            subword = lattice.value.forward(*_with_blank(batch.column("word").cast(pa.large_string())))[0] / np.log(10)
+            counts = batch.column("by_group").flatten().to_numpy().reshape(batch.num_rows, -1)
+            spelling = subword[:, None] + spelled
             with np.errstate(divide="ignore"):
-                chance = np.where(whole > 0, np.log10(whole + 10 ** spelling), spelling)
+                whole = np.log10(np.maximum(counts - DISCOUNT, 0) / sizes)
+            chance = np.maximum(whole, spelling)
+            chance = chance + np.log10(10 ** (whole - chance) + 10 ** (spelling - chance))
+            yield pa.record_batch([batch.column("word"), batch.column("n"), pa.array(list(chance), pa.list_(pa.float64()))],
+                                  ["word", "n", "chances"])
+    return rows
+
+
+def _add_up(common, groups: int):
+    """Arrow function: texts to sums over their common words, with the rare ones left to join."""
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, counts, chances = common.value
+        for batch in text_slices(batches):
+            owner, codes, words = split_words(batch.column("text"))
+            n = batch.num_rows
+            place = pc.fill_null(pc.index_in(words, known), -1).to_numpy(zero_copy_only=False)[codes]
+            of, at = owner[place >= 0], place[place >= 0]
+            scores = np.stack([np.bincount(of, chances[at, g], n) for g in range(groups)], axis=1)
+            rare = place < 0
             pair, uses = np.unique(owner[rare] * np.int64(len(words)) + codes[rare], return_counts=True)
             text, word = np.divmod(pair, max(len(words), 1))
             lists = pa.ListArray.from_arrays(
                 pa.array(np.searchsorted(text, np.arange(n + 1)).astype(np.int32)),
-                pa.StructArray.from_arrays(
-                    [words.take(pa.array(word)).cast(pa.string()), pa.array(uses), pa.array(subword[word])],
-                    names=["word", "uses", "subword"]))
+                pa.StructArray.from_arrays([words.take(pa.array(word)).cast(pa.string()), pa.array(uses)], names=["word", "uses"]))
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), batch.column("held_out"), batch.column("group"),
-                pa.array(np.bincount(owner, minlength=n)), pa.array(np.bincount(of, minlength=n)),
-                pa.array(np.bincount(of, np.log10(total[at] + 1), n)), pa.array(np.bincount(of, chance, n)), lists],
-                names=["doc_id", "held_out", "group", "n_words", "n_common", "base", "score", "rare"])
+                batch.column("doc_id"), batch.column("held_out"),
+                pa.array(np.bincount(owner, minlength=n)), pa.array(np.bincount(of, counts[at] > 0, n).astype(np.int64)),
+                pa.array(np.bincount(of, np.log10(counts[at] + 1), n)), pa.array(list(scores), pa.list_(pa.float64())), lists],
+                names=["doc_id", "held_out", "n_words", "n_known", "base", "scores", "rare"])
     return rows
 
 
@@ -230,63 +247,66 @@ def score_texts(documents: DataFrame, held_out: Column, tokenizer_file: str,
                 group: Column | None = None) -> DataFrame:
     """Score every text with a subword lattice model and a plain word-count model.
 
-    ``documents``: ``doc_id`` (unique long), ``text`` (null: empty). ``held_out``:
-    Boolean expression; both models learn from the other rows alone. ``group``:
-    what kind of text a row holds, such as its language; the lattice model then
-    gives the probability of the group and the text. Returns ``doc_id,
-    held_out, n_tokens`` (words and one end), ``n_known`` (tokens seen in
-    training), ``train_tokens, base_score`` (add-one smoothed word counts) and
-    ``score`` (the lattice model), both as log10 probability.
+    ``documents``: ``doc_id``, ``text`` (null: empty). ``held_out``: Boolean expression;
+    both models learn from the other rows alone. ``group``: what kind of text a training
+    row holds, such as its language; the :data:`MAX_GROUPS` largest groups have word
+    counts of their own and all others share one. Returns ``doc_id, held_out, n_tokens``
+    (words and one end), ``n_known`` (tokens seen in training), ``train_tokens,
+    base_score`` (add-one smoothed word counts) and ``score`` (the lattice model), both
+    as log10 probability of the text. Repeated rows are scored, and learned from, each.
     """
     spark = documents.sparkSession
     group = (F.lit("") if group is None else F.coalesce(group, F.lit(""))).alias("name")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", group,
                              F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    sizes = {r["name"]: r["count"] for r in texts.where("not held_out").groupBy("name").count()
-             .orderBy(F.desc("count"), "name").limit(MAX_GROUPS).collect()}
-    n_train = texts.where("not held_out").count()
+    learned = texts.where("not held_out").groupBy("name").count()
+    sizes = {r["name"]: r["count"] for r in learned.orderBy(F.desc("count"), "name").limit(MAX_GROUPS).collect()}
+    n_train = learned.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     names = F.array(*[F.lit(n) for n in sizes]).cast("array<string>")
-    texts = texts.withColumn("group", F.array_position(names, F.col("name")).cast("long")).drop("name")
+    number = F.when(~F.col("held_out"), F.array_position(names, F.col("name")).cast("long"))
     groups = len(sizes) + 1  # 0: all smaller groups
-    counts = stored(word_counts(texts.where("not held_out"), groups), "word_counts")
-    sums = counts.agg(F.count("*"), *[F.coalesce(F.sum(F.col("by_group")[g]), F.lit(0)) for g in range(groups)],
-                      *[F.count_if(F.col("by_group")[g] > 0) for g in range(groups)]).first()
+    counts = stored(word_counts(texts.withColumn("group", number), groups), "word_counts")
+    seen = counts.where("n > 0")
+    sums = seen.agg(F.count("*"), *[F.coalesce(F.sum(F.col("by_group")[g]), F.lit(0)) for g in range(groups)],
+                    *[F.count_if(F.col("by_group")[g] > 0) for g in range(groups)]).first()
     n_words, n_distinct = np.array(sums[1:groups + 1]), np.array(sums[groups + 1:])
     train_tokens, distinct = int(n_words.sum()) + n_train, sums[0] + (n_train > 0)
-    left = np.where(n_words > 0, DISCOUNT * n_distinct / np.maximum(n_words, 1), 1.0)
-    spelled = np.log10(left)
-    top = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow().combine_chunks()
-    table = np.array(top["by_group"].combine_chunks().flatten(), np.int64).reshape(-1, groups)
-    common = spark.sparkContext.broadcast((top["word"].combine_chunks().cast(pa.large_string()), table))
-    lattice = spark.sparkContext.broadcast(fit_scores(counts, vocabulary_pieces(tokenizer_file)))
-    scored = stored(texts.mapInArrow(_score(lattice, common, np.maximum(n_words, 1), spelled), (
-        "doc_id long, held_out boolean, group long, n_words long, n_common long, base double, score double, "
-        "rare array<struct<word: string, uses: long, subword: double>>")), "text_scores")
-
-    def of_group(values) -> Column:
-        return F.get(F.array(*[F.lit(float(v)) for v in values]), F.col("group").cast("int"))
-
-    whole = F.greatest(F.get("by_group", F.col("group").cast("int")) - DISCOUNT, F.lit(0.0)) / of_group(np.maximum(n_words, 1))
-    spelling = F.col("r.subword") + of_group(spelled)
-    chance = F.when(whole > 0, F.log10(whole + F.pow(F.lit(10.0), spelling))).otherwise(spelling)
-    rare = (scored.select("doc_id", "group", F.explode("rare").alias("r")).withColumn("word", F.col("r.word"))
-            .join(counts, "word", "left").groupBy("doc_id").agg(
-                F.sum(F.when(F.col("n") > 0, F.col("r.uses")).otherwise(0)).alias("rare_known"),
-                F.sum(F.col("r.uses") * F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("rare_base"),
-                F.sum(F.col("r.uses") * chance).alias("rare_score")))
+    spelled = np.log10(np.where(n_words > 0, DISCOUNT * n_distinct / np.maximum(n_words, 1), 1.0))
+
+    lattice = spark.sparkContext.broadcast(fit_scores(seen, vocabulary_pieces(tokenizer_file)))
+    words = stored(counts.mapInArrow(_word_scores(lattice, np.maximum(n_words, 1), spelled),
+                                     "word string, n long, chances array<double>"), "word_scores")
+    top = words.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow().combine_chunks()
+    common = spark.sparkContext.broadcast((
+        top["word"].combine_chunks().cast(pa.large_string()), top["n"].to_numpy(),
+        top["chances"].combine_chunks().flatten().to_numpy().reshape(-1, groups)))
+    scored = stored(texts.select("doc_id", "held_out", "text").mapInArrow(_add_up(common, groups), (
+        "doc_id long, held_out boolean, n_words long, n_known long, base double, scores array<double>, "
+        "rare array<struct<word: string, uses: long>>")).withColumn("row", F.monotonically_increasing_id()), "text_scores")
+
+    uses = F.col("r.uses")
+    rare = (scored.select("row", F.explode("rare").alias("r")).withColumn("word", F.col("r.word")).join(words, "word")
+            .groupBy("row").agg(
+                F.sum(F.when(F.col("n") > 0, uses).otherwise(0)).alias("rare_known"),
+                F.sum(uses * F.log10(F.col("n") + 1)).alias("rare_base"),
+                F.array(*[F.sum(uses * F.col("chances")[g]) for g in range(groups)]).alias("rare_scores")))
     # The end of a text is a token like any other; each token slot ends the text or holds a word.
     end = (n_train + 1) / (train_tokens + 2)
-    share = [max(n_train - sum(sizes.values()), 0), *sizes.values()]
-    of_all = np.log10((np.array(share) + 1) / (n_train + groups))
+    of_groups = np.log10((np.array([n_train - sum(sizes.values()), *sizes.values()]) + 1) / (n_train + groups))
+    by_group = F.zip_with(
+        F.zip_with("scores", F.coalesce("rare_scores", F.array_repeat(F.lit(0.0), groups)), lambda a, b: a + b),
+        F.array(*[F.lit(float(v)) for v in of_groups]), lambda a, b: a + b)
+    highest = F.array_max("by_group")
+    text_score = highest + F.log10(F.aggregate(
+        "by_group", F.lit(0.0), lambda total, score: total + F.pow(F.lit(10.0), score - highest)))
     n_tokens = F.col("n_words") + 1
-    return scored.join(rare, "doc_id", "left").select(
+    return scored.join(rare, "row", "left").withColumn("by_group", by_group).select(
         "doc_id", "held_out", n_tokens.alias("n_tokens"),
-        (F.col("n_common") + F.coalesce("rare_known", F.lit(0)) + int(n_train > 0)).alias("n_known"),
+        (F.col("n_known") + F.coalesce("rare_known", F.lit(0)) + int(n_train > 0)).alias("n_known"),
         F.lit(train_tokens).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) + float(np.log10(n_train + 1))
          - n_tokens * float(np.log10(train_tokens + distinct + 1))).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", F.lit(0.0)) + of_group(of_all)
-         + F.col("n_words") * float(np.log10(1 - end)) + float(np.log10(end))).alias("score"))
+        (text_score + F.col("n_words") * float(np.log10(1 - end)) + float(np.log10(end))).alias("score"))
 
 
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
