@@ -13,6 +13,8 @@ from recoforge.operators.pool import pool_similarity
 from recoforge.operators.ranking import rank_neighbours
 from recoforge.plans import common
 from recoforge.plans.titles import stored_titles
+from recoforge.session import fresh_dir
+from recoforge.sources.sinks import write_table
 
 POOL_SIZE = cat.TOP_N
 
@@ -34,7 +36,8 @@ def recommend_similar_pool(spark: SparkSession, data_dir: str, pool_n: int = POO
     reqs = (common.requests(spark, data_dir, ["similar"], "seed_id", "n_recs")
             .join(current.select(F.col("mal_id").alias("seed_id")), "seed_id", "left_semi"))
 
-    pool = cat.top_rated(current, pool_n).select("rank", "mal_id").join(docs, "mal_id")
+    pool = write_table(cat.top_rated(current, pool_n).select("rank", "mal_id").join(docs, "mal_id"),
+                       fresh_dir(spark, "similar_pool"))
     pool_size = pool.count()
     pool_counts = token_counts(pool, "rank", "tag_text").withColumnRenamed("rank", "dst")
 

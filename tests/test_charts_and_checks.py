@@ -90,6 +90,6 @@ def test_recommendations_by_id(spark, sf001):
             near = sorted(universe - {r.seed_id},
                           key=lambda t: (-round(score.get((r.seed_id, t), 0.0), 6), t))
             want.update({(r.request_id, i + 1): t for i, t in enumerate(near[:10])})
-    got = collaborative.recommend_collaborative_by_id(spark, sf001, model=model).collect()
+    got = collaborative.recommend_collaborative_by_id(spark, sf001).collect()
     assert want and len(got) == len(want)
     assert {(r.request_id, r["rank"]): r.anime_id for r in got} == want
