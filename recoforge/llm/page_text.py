@@ -30,11 +30,31 @@ BLOCKS = set("address article aside blockquote body dd details div dl dt fieldse
 # Never text, and never part of an article.
 HIDDEN = set("head script style noscript template iframe object svg canvas button select textarea form nav aside "
              "footer dialog menu".split())
-# Words in a class, id or role that mark a frame.
-FRAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
-    r"footer|masthead|menu|nav\w*|newsletter|notice|popup|promo\w*|related|replies|search|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+# Words that mark a frame in a class, id or role, and words that only say where or how.
+# A name such as "related-posts" marks a frame, but "related-work" doesn't.
+FRAME = set("ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
+            "consent contentinfo cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice "
+            "notices popup promo promos promotion related replies search share sharing sidebar social sponsor sponsored "
+            "sponsors subscribe toolbar widget widgets".split())
+NEUTRAL = set("area articles bar block body bottom box buttons container content float form global group header "
+              "holder inner items left links list main mobile module more outer page panel policy posts primary right row "
+              "secondary section site slot small stories sub top unit wrap wrapper".split())
+
+# Start tags that close an open element, unless one of the listed elements lies between.
+CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
+          "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
+
+
+def marks_frame(name: str) -> bool:
+    """Whether one of the names in a class, id or role stands for a frame element."""
+    for token in name.lower().split():
+        words = {w.rstrip("0123456789") for w in re.split(r"[_-]+", token)} - {""}
+        if words & FRAME and words <= FRAME | NEUTRAL:
+            return True
+    return False
+
+
+HEADING = re.compile("h[1-6]")  # its id is a link target made from its words
 
 
 class _Lines(HTMLParser):
@@ -51,17 +71,28 @@ class _Lines(HTMLParser):
         self.parts = []
 
     def handle_starttag(self, tag, attrs):
+        closed, between = CLOSES.get(tag, (set(), set()))
         if tag in BLOCKS:
             self._end_line()
+            closed, between = closed | {"p"}, between | {"td", "th", "button", "object"}
         elif tag in ("br", "td", "th"):
             self.parts.append(" ")
+        if tag in VOID and tag not in BLOCKS:
+            return
+        for name, *_ in reversed(self.open):
+            if name in between:
+                break
+            if name in closed:
+                self.handle_endtag(name)
+                break
         if tag in VOID:
             return
         named = {k: v or "" for k, v in attrs}
         article = tag in ("article", "main") or named.get("role") == "main"
-        hidden = tag in HIDDEN or (tag == "header" and not self.article) or "hidden" in named or (
-            tag not in ("html", "body") and not article
-            and FRAME.search(" ".join(named.get(k, "") for k in ("class", "id", "role"))) is not None)
+        site_header = tag == "header" and not any(name == "article" for name, *_ in self.open)
+        names = [named.get(k, "") for k in ("class", "role") + (() if HEADING.fullmatch(tag) else ("id",))]
+        hidden = tag in HIDDEN or site_header or "hidden" in named or (
+            tag not in ("html", "body") and not article and any(map(marks_frame, names)))
         if article and not self.article:
             hidden -= self.hidden  # counts from zero again until the article ends
         self.open.append((tag, hidden, article))
