@@ -37,6 +37,7 @@ JOBS = {
         collaborative.recommend_collaborative,
         content.genre_tokens, content.tfidf_weights, content.content_similarity_pairs,
         content.resolve_seed_names, content.item_neighbours_content, content.recommend_content,
+        content.item_neighbours_summary,
         titles.parse_title_payloads, titles.complete_catalog, titles.title_versions, titles.lookup_titles_by_id,
         titles.title_cards, titles.title_tag_text, titles.top_rated, titles.airing_now,
         titles.browse_by_mood, titles.search_titles, titles.search_option_labels,

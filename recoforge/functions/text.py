@@ -50,6 +50,8 @@ def word_tokens(text: Column) -> Column:
 
 def content_tokens(text: Column, stop_words=ENGLISH_STOP_WORDS) -> Column:
     """Word tokens of ``text`` without stop words, in text order, repeats kept."""
+    if not stop_words:
+        return word_tokens(text)
     stop = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
     return F.filter(word_tokens(text), lambda t: ~F.array_contains(stop, t))
 

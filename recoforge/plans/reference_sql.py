@@ -158,6 +158,7 @@ elems AS (
 versions AS (
   SELECT CAST(json_extract(e, '$.mal_id') AS DOUBLE) AS mid,
          json_extract_string(e, '$.title') AS title, json_extract_string(e, '$.type') AS type,
+         CASE WHEN json_type(e, '$.synopsis') = 'VARCHAR' THEN json_extract_string(e, '$.synopsis') END AS synopsis,
          CAST(CAST(json_extract(e, '$.year') AS DOUBLE) AS INT) AS year,
          json_extract_string(e, '$.season') AS season,
          CAST(json_extract(e, '$.score') AS DOUBLE) AS score,
@@ -638,11 +639,13 @@ SELECT recommender, CAST((SELECT count(*) FROM tests) AS BIGINT) AS n_users, CAS
 FROM (VALUES ('collaborative'), ('content'), ('popular')) AS names(recommender)
 LEFT JOIN hits h USING (recommender) GROUP BY recommender"""
 
-COMPLETE_CATALOG_SQL = "WITH" + _TITLES + """,
+_RECORDS = _TITLES + """,
 records AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY mal_id
                                               ORDER BY fetched_at DESC, payload_id DESC, pos) AS rn
-                 FROM good_versions) WHERE rn = 1),
+                 FROM good_versions) WHERE rn = 1)"""
+
+COMPLETE_CATALOG_SQL = "WITH" + _RECORDS + """,
 api AS (
   SELECT mal_id, title AS name, type,
          nullif(array_to_string(list_filter(list_transform(genres, lambda g: g.name), lambda n: n IS NOT NULL), ', '), '') AS genre,
@@ -658,3 +661,20 @@ SELECT coalesce(c.anime_id, a.mal_id) AS anime_id, coalesce(c.name, a.name) AS n
             THEN 'filled' ELSE 'catalog' END AS origin
 FROM (SELECT DISTINCT anime_id, name, genre, type, episodes, rating, members FROM anime) c
 FULL JOIN api a ON a.mal_id = c.anime_id"""
+
+ITEM_NEIGHBOURS_SUMMARY_SQL = "WITH" + _RECORDS + """,
+docs AS (
+  SELECT r.mal_id, coalesce(r.synopsis, '') || ' ' || t.tag_text AS text
+  FROM records r JOIN (""" + TITLE_TAG_TEXT_SQL + """) t ON t.mal_id = r.mal_id),
+counts AS (
+  SELECT mal_id, token, count(*) AS n FROM (
+    SELECT mal_id, unnest(regexp_extract_all(lower(text), '[\\p{L}\\p{N}_]{2,}')) AS token FROM docs) GROUP BY 1, 2),
+idf AS (SELECT token, ln((1 + (SELECT count(*) FROM docs)) / (1 + count(*))) + 1 AS idf FROM counts GROUP BY token),
+raw AS (SELECT mal_id, token, n * idf AS w FROM counts JOIN idf USING (token)),
+weights AS (SELECT mal_id, token, w / sqrt(sum(w * w) OVER (PARTITION BY mal_id)) AS w FROM raw),
+dots AS (SELECT a.mal_id AS a, b.mal_id AS b, sum(a.w * b.w) AS s FROM weights a JOIN weights b USING (token) GROUP BY 1, 2),
+placed AS (
+  SELECT x.mal_id, y.mal_id AS neighbour_id, coalesce(d.s, 0) AS similarity,
+         row_number() OVER (PARTITION BY x.mal_id ORDER BY round(coalesce(d.s, 0), 6) DESC, y.mal_id) AS rk
+  FROM docs x JOIN docs y ON x.mal_id <> y.mal_id LEFT JOIN dots d ON d.a = x.mal_id AND d.b = y.mal_id)
+SELECT mal_id, CAST(rk AS INT) AS rank, neighbour_id, similarity FROM placed WHERE rk <= 10"""

@@ -85,10 +85,13 @@ def parse_title_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     objects = good.where(_is_object(F.col("_text"))).withColumn(
         "_t", F.from_json("_text", schemas.TITLE_OBJECT))
     t = F.col("_t")
+    synopsis = F.from_json("_text", "synopsis variant")["synopsis"]
     versions = objects.select(
         integral(t["mal_id"]).alias("mal_id"),
         t["title"].alias("title"),
         t["type"].alias("type"),
+        F.when(F.schema_of_variant(synopsis) == "STRING", F.variant_get(synopsis, "$", "string"))
+        .alias("synopsis"),
         t["year"].try_cast("int").alias("year"),
         t["season"].alias("season"),
         t["score"].alias("score"),
