@@ -42,8 +42,8 @@ def benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 2048."""
-    return packing.pack_documents(docs, packing.word_tokenizer_file(), keep_ids=False)
+    """Place the documents' tokens in sequences of 2048: training reads column ``ids``."""
+    return packing.pack_documents(docs, packing.word_tokenizer_file())
 
 
 STAGES = [

@@ -28,12 +28,12 @@ STOP_WORDS = {
 # measure, divided by (None: nothing), smallest and largest value allowed (None:
 # open), and the words a text needs before the rule applies to it.
 RULES = [
-    ("n_words", None, 10, None, 0),
+    ("n_units", None, 10, None, 0),
     ("n_repeat_words", "n_words", None, 0.2, 0),
-    ("n_symbols", "n_words", None, 0.2, 0),
+    ("n_symbols", "n_units", None, 0.2, 0),
     ("n_stop_words", "n_words", 0.06, None, 40),
     ("n_dup_lines", "n_lines", None, 0.5, 0),
-    ("word_chars", "n_words", 2, 20, 0),
+    ("word_chars", "n_units", 2, 20, 0),
 ]
 
 
@@ -44,8 +44,12 @@ def measures(documents: DataFrame) -> DataFrame:
     no words, lines or symbols. ``n_stop_words`` is null, which breaks no rule,
     unless column ``lang`` names a language with a list of them. Columns of
     ``documents`` that have the name of a measure are replaced.
+
+    ``n_units`` is the number of words too, except for texts whose characters mostly
+    take three bytes, as in the scripts that are written without blanks. There it is
+    half the number of characters, about the length of a word in them.
     """
-    names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words",
+    names = ["n_words", "n_units", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_stop_words",
              "n_repeat_words"]
     rest = [c for c in documents.columns if c.lower() not in names]
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -75,10 +79,13 @@ def measures(documents: DataFrame) -> DataFrame:
     covered = F.expr(
         f"aggregate(transform(places, (p, k) -> least({WINDOW}, coalesce(get(places, k + 1) - p, "
         f"{WINDOW}))), 0L, (a, x) -> a + x)")
+    n_words, word_chars = F.size("words").cast("long"), F.length(F.translate("text", BLANKS, "")).cast("long")
+    dense = F.octet_length("text") > 2.2 * F.length("text")
     return step.select(
         "row.*",
-        F.size("words").cast("long").alias("n_words"),
-        F.length(F.translate("text", BLANKS, "")).cast("long").alias("word_chars"),
+        n_words.alias("n_words"),
+        F.when(dense, F.floor(word_chars / 2)).otherwise(n_words).alias("n_units"),
+        word_chars.alias("word_chars"),
         (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
