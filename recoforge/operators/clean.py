@@ -32,6 +32,14 @@ def clean_ratings(ratings: DataFrame) -> DataFrame:
             .withColumn("rating", F.nullif(F.col("rating"), F.lit(UNRATED_MARK))))
 
 
+def latest_ratings(rows: DataFrame) -> DataFrame:
+    """Winning row per user and title: the newer update; at equal times the
+    greater rating, null lowest (struct order puts nulls first)."""
+    packed = rows.groupBy("user_id", "anime_id").agg(
+        F.max_by(F.struct("rating", "updated_at"), F.struct("updated_at", "rating")).alias("_r"))
+    return packed.select("user_id", "anime_id", "_r.rating", "_r.updated_at")
+
+
 def is_rated(rating_col) -> F.Column:
     """True where a rating is a real score in 1..10."""
     return rating_col.between(RATING_MIN, RATING_MAX)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recoforge.operators import clean, profile, stats
+from recoforge.operators import clean, effects, profile, stats
 from recoforge.operators.collaborative import metric_rows
 from recoforge.plans import common
 from recoforge.plans.titles import titles
@@ -143,3 +143,9 @@ def catalog_sample_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(compared.where("written is null or read is null or exists(changed, c -> c)"),
                 fresh_dir(spark, "catalog_csv_changes"))
     return profile.changes_per_column(compared, catalog.columns)
+
+
+def adjusted_title_scores(spark: SparkSession, data_dir: str, strength: float = 10.0) -> DataFrame:
+    """Each title's score from current real ratings, corrected for harsh and generous raters."""
+    current = clean.latest_ratings(read_table(spark, data_dir, "ratings"))
+    return effects.adjusted_title_scores(current.where(F.col("rating").between(1, 10)), strength)
