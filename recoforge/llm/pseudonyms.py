@@ -5,11 +5,15 @@ letter, an address byte, a place in the calendar). A keyed Feistel network adds
 a hash of one half of the parts to the other half, round by round, within those
 ranges. That is a permutation of all values of the format: equal values get
 equal pseudonyms in every document, different values stay different, and the
-holder of the key can turn them back. Only DataFrame expressions are used.
+holder of the key can turn them back. Numbers are permuted without their blanks
+and separators, so one number gets one pseudonym however it is written. Only
+DataFrame expressions are used.
 """
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +35,17 @@ TRUNK = r"(?!\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d|\d{6}[ -]\d{4})|\d\d-\d\d-)(?:" +
 # Nine digits without a trunk 0: 912 345 678, 612 34 56 78, 91 234 56 78.
 NINE = r"[6-9]\d(?:\d(?:[ -]\d{3}){2}|\d(?:[ -]\d\d){3}|[ -]\d{3}(?:[ -]\d\d){2})"
 
+# Country codes of phone numbers, told by their digits alone.
+COUNTRY = "[+](?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+KEY_SETTING = "spark.recoforge.pseudonymKey"
+
 # What counts as personal data. Possessive repeats keep the search linear.
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}",
     "address": rf"(?<![\w.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\w)",
     "date": r"(?<![\w.-])(?:1[89]|2[01])\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])",
+    "social": r"(?<![\w.-])\d{3}-\d\d-\d{4}(?![\w-])",
+    "account": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}+(?: ?[A-Z0-9]{1,3})?+(?!\w)",
     "phone": rf"(?<![\w.])(?:(?:\+\d{{1,3}}[ .-]?)?{AREA_FIRST}|{INTERNATIONAL}|{PAIRS}|{TRUNK}|{NINE})(?!\w)",
     "card": r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\w)",
     "token": r"(?<!\w)(?:[0-9a-f]{64}|[0-9a-f]{40}|[0-9a-f]{32})(?!\w)",
@@ -73,6 +83,23 @@ def _rewrite(value: str, digits: str, letters: bool, key: str, inverse: bool) ->
             f"(c, p) -> {spelled} else c end), '')")
 
 
+def _digits(value: str) -> str:
+    """SQL: ``value`` without all but its digits."""
+    return f"regexp_replace({value}, '[^0-9]', '')"
+
+
+def _spread(value: str, digits: str) -> str:
+    """SQL: ``value`` with its digits replaced in turn by ``digits``."""
+    return (f"element_at(transform(array({digits}), d -> array_join(transform(split({value}, ''), (c, i) -> "
+            f"if(c between '0' and '9', substr(d, length({_digits(f'substr({value}, 1, i + 1)')}), 1), c)), '')), 1)")
+
+
+def _remainder(account: str) -> str:
+    """SQL: ``account`` modulo 97, where the letters count from A = 10."""
+    return (f"aggregate(split({account}, ''), 0, (a, c) -> case when c = '' then a when c between '0' and '9' "
+            f"then (a * 10 + int(c)) % 97 else (a * 100 + ascii(c) - 55) % 97 end)")
+
+
 def _checksum(digits: str) -> str:
     """SQL: Luhn sum, modulo 10, of ``digits``, whose last digit counts once."""
     return (f"aggregate(transform(split(reverse({digits}), ''), (c, i) -> if(i % 2 = 0, int(c), "
@@ -89,18 +116,28 @@ def _pseudonym(key: str, inverse: bool) -> str:
     places = f"array(struct(bigint({day} div {CALENDAR[1]}) as v, {CALENDAR[0]}L as m), struct(bigint({day} % {CALENDAR[1]}) as v, {CALENDAR[1]}L as m))"
     date = (f"element_at(transform(array({_permute(places, key + '/date', inverse)}), p -> "
             f"string(date_add(date'{FIRST_DAY}', int(p[0].v * {CALENDAR[1]} + p[1].v)))), 1)")
-    # A phone number keeps its country code, or the first digit if that tells its format; a card number its separators.
-    code = f"regexp_extract(m, '^(?:[+][0-9]{{1,3}}[ .-]?|(?!{AREA_FIRST}$)[(]?[0-9])?', 0)"
-    phone = f"concat({code}, {_rewrite(f'substr(m, length({code}) + 1)', number, False, key + '/phone', inverse)})"
-    body = _rewrite("substr(m, 1, length(m) - 1)", number, False, key + "/card", inverse)
-    plain = "regexp_replace(b, '[^0-9]', '')"
-    card = (f"element_at(transform(array({body}), b -> concat(b, string((10 - {_checksum(f'concat({plain}, 0)')}) % 10))), 1)")
+    # A phone number keeps its country code, or the first digit if that tells its format.
+    code = f"regexp_extract(m, '^(?:{COUNTRY}|(?!{AREA_FIRST}$)[(]?[0-9])?', 0)"
+    rest = f"substr(m, length({code}) + 1)"
+    phone = f"concat({code}, {_spread(rest, _rewrite(_digits(rest), number, False, key + '/phone', inverse))})"
+    social = _spread("m", _rewrite(_digits("m"), number, False, key + "/social", inverse))
+    body = _rewrite(f"substr({_digits('m')}, 1, length({_digits('m')}) - 1)", number, False, key + "/card", inverse)
+    card = _spread("m", f"element_at(transform(array({body}), b -> concat(b, string((10 - {_checksum('concat(b, 0)')}) % 10))), 1)")
+    # An account number keeps its country; its two check digits follow from the rest.
+    plain = "replace(m, ' ', '')"
+    valid = f"{_remainder(f'concat(substr({plain}, 5), substr({plain}, 1, 4))')} = 1"
+    inner = _rewrite(_digits(f"substr({plain}, 5)"), number, False, key + "/account", inverse)
+    inner = _spread(f"substr({plain}, 5)", inner)
+    check = _remainder("concat(b, substr(m, 1, 2), '00')")
+    account = _spread("m", f"element_at(transform(array({inner}), b -> concat(lpad(string(98 - {check}), 2, '0'), {_digits('b')})), 1)")
     token = _rewrite("m", "0123456789abcdef", False, key + "/token", inverse)
-    digits = "regexp_replace(m, '[^0-9]', '')"
+    digits = _digits("m")
     return rf"""case when instr(m, '@') > 0 then concat({local}, '@', substring_index(m, '@', -1))
         when m rlike '^[0-9]+([.][0-9]+){{3}}$' then {octets}
         when m rlike '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$' then if(try_cast(m as date) is null, m, {date})
         when m rlike '^[0-9a-f]{{32,}}$' then {token}
+        when m rlike '^[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}$' then {social}
+        when m rlike '^[A-Z]' then if({valid}, {account}, m)
         when length({digits}) < 13 or m rlike '^[+(]' then {phone}
         when {_checksum(digits)} = 0 then {card} else m end"""
 
@@ -108,9 +145,9 @@ def _pseudonym(key: str, inverse: bool) -> str:
 def pseudonymize(documents: DataFrame, key: str, column: str = "text", inverse: bool = False) -> DataFrame:
     """Replace personal data in ``column`` by pseudonyms of the same format.
 
-    Covers e-mail names, IPv4 addresses, ISO dates, phone numbers, payment card
-    numbers with a right check digit (the pseudonym has one too) and hexadecimal
-    access tokens. ``key`` chooses the permutation; ``inverse`` undoes it. Null
+    Covers e-mail names, IPv4 addresses, ISO dates, phone numbers, US social security
+    numbers, hexadecimal access tokens, and payment card and international bank
+    account numbers with right check digits (the pseudonym has them too). ``key`` chooses the permutation; ``inverse`` undoes it. Null
     texts stay null. Adds ``n_replaced``, how many values changed, in place of
     any such column.
     """
@@ -128,7 +165,13 @@ def pseudonymize(documents: DataFrame, key: str, column: str = "text", inverse:
                         F.when(F.col("_found").isNull(), 0).otherwise(changed).alias("n_replaced"))
 
 
-def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str = "change me") -> DataFrame:
-    """All documents with their personal data replaced, linked by equal pseudonyms."""
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with their personal data replaced, linked by equal pseudonyms.
+
+    The key is read from the setting ``spark.recoforge.pseudonymKey``. Without one, a
+    random key is drawn for this run: nobody can undo the pseudonyms, and those of
+    another run differ.
+    """
+    key = spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16)
     return pseudonymize(read_table(spark, data_dir, "documents").select("doc_id", "text"), key).select(
         "doc_id", "n_replaced", "text")
