@@ -36,7 +36,7 @@ TRUNK = r"(?!\d{4}[ -](?:\d{4}[ -]\d{4}[ -]\d|\d{6}[ -]\d{4})|\d\d-\d\d-)(?:" +
 NINE = r"[6-9]\d(?:\d(?:[ -]\d{3}){2}|\d(?:[ -]\d\d){3}|[ -]\d{3}(?:[ -]\d\d){2})"
 
 # Country codes of phone numbers, told by their digits alone.
-COUNTRY = "[+](?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+COUNTRY = "[+](?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9](?:[^0-9]*[0-9]){2})"
 KEY_SETTING = "spark.recoforge.pseudonymKey"
 
 # What counts as personal data. Possessive repeats keep the search linear.
