@@ -90,8 +90,9 @@ def _digits(value: str) -> str:
 
 def _spread(value: str, digits: str) -> str:
     """SQL: ``value`` with its digits replaced in turn by ``digits``."""
-    return (f"element_at(transform(array({digits}), d -> array_join(transform(split({value}, ''), (c, i) -> "
-            f"if(c between '0' and '9', substr(d, length({_digits(f'substr({value}, 1, i + 1)')}), 1), c)), '')), 1)")
+    place = "i + 1 - length(translate(substr(x.v, 1, i + 1), '0123456789', ''))"
+    return (f"element_at(transform(array(struct({value} as v, {digits} as d)), x -> array_join(transform(split(x.v, ''), "
+            f"(c, i) -> if(c between '0' and '9', substr(x.d, {place}, 1), c)), '')), 1)")
 
 
 def _remainder(account: str) -> str:
