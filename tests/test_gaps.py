@@ -30,6 +30,27 @@ def test_fewest_edits():
         assert spelling.fewest_edits(text, title) == _edits(text, title)
 
 
+def test_closest_titles_of_a_block():
+    """Titles made up for the test; texts longer than a machine word are compared too."""
+    chance = random.Random(2)
+    named = ["".join(chance.choices("abcdé ", k=chance.randrange(1, 99))) for _ in range(300)]
+    block = spelling.TitleBlock([*named, ""])
+    for n in range(60):
+        text = "".join(chance.choices("abcdéx", k=chance.randrange(3, 30) if n % 6 else 70))
+        edits = [_edits(text, t) for t in [*named, ""]]
+        want = sorted((e, at) for at, e in enumerate(edits) if 3 * e <= len(text))[:10]
+        assert sorted((e, at) for at, e in zip(*block.closest(text, 10)))[:10] == want
+        assert (block.least_edits(text) <= edits).all()
+        assert [*block.edits(text, np.arange(301))] == edits
+
+
+def test_few_titles_are_compared_in_full():
+    """Most titles of a large list can be ruled out for a text without their edit-distance table."""
+    chance = random.Random(3)
+    block = spelling.TitleBlock(["".join(chance.choices("abcdefghijklmnop", k=20)) for _ in range(5000)])
+    assert (block.least_edits("abcdefghijkl") <= 4).mean() < 0.2
+
+
 def test_suggested_titles(spark, sf001):
     current = titles.titles(spark, sf001).where("sfw and title is not null").select("mal_id", "title", "members").collect()
     asked = [r[0] for r in titles.unanswered_searches(spark, sf001).select("search_text").collect()]
