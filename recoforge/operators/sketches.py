@@ -5,20 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from recoforge.operators.spread import spread
+
 # Relative standard deviation of the HyperLogLog++ distinct counts: 1%
 # keeps the error of every title within a few standard deviations of 5%.
 DISTINCT_RSD = 0.01
 
+# A key with at most this many rows is counted exactly: its values take no
+# more room than the registers of a sketch with that error.
+EXACT_ROWS = 16_384
+
 
-def approx_distinct_per_key(df: DataFrame, key: str, col: str,
-                            rsd: float = DISTINCT_RSD) -> DataFrame:
-    """``key, approx_<col>s``: HyperLogLog++ estimate of distinct values per key.
+def approx_distinct_per_key(df: DataFrame, key: str, col: str, rsd: float = DISTINCT_RSD,
+                            exact_rows: int = EXACT_ROWS) -> DataFrame:
+    """``key, approx``: number of distinct values of ``col`` per key.
 
-    Each task keeps one fixed-size sketch per key and sketches are merged
-    after the shuffle, so a key with a third of all rows costs the same
-    state as any other key.
+    Keys with more than ``exact_rows`` rows get a HyperLogLog++ estimate: each
+    task keeps one fixed-size sketch per such key, so a key with a third of all
+    rows costs the same state as any other. The many keys with fewer rows
+    are counted exactly, since a sketch for each would fill a task's memory.
     """
-    return df.groupBy(key).agg(F.approx_count_distinct(col, rsd).cast("long").alias("approx"))
+    large = F.broadcast(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                        .where(F.col("_n") > exact_rows).select(key))
+    estimated = df.join(large, key, "left_semi").groupBy(key).agg(
+        F.approx_count_distinct(col, rsd).cast("long").alias("approx"))
+    few = spread(df.join(large, key, "left_anti").select(key, col), df.count(), key)
+    return estimated.unionByName(few.groupBy(key).agg(F.count_distinct(col).alias("approx")))
 
 
 def rank_quantiles(values: DataFrame, key: str, value: str,
