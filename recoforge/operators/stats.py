@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recoforge.functions.text import decode_basic_entities
 from recoforge.operators.clean import is_rated
+from recoforge.operators.spread import spread
 
 
 def _rated_value():
@@ -143,7 +144,8 @@ def weekly_popular_titles(ratings: DataFrame, n: int) -> DataFrame:
     """
     day = F.floor(F.unix_micros("updated_at") / F.lit(86_400_000_000)).cast("int")
     monday = F.date_from_unix_date(day - F.pmod(day + 3, F.lit(7)))
-    users = (ratings.select(monday.alias("week_start"), "anime_id", "user_id").distinct()
+    updates = ratings.select(monday.alias("week_start"), "anime_id", "user_id")
+    users = (spread(updates, ratings.count(), "week_start", "anime_id", "user_id").distinct()
              .groupBy("week_start", "anime_id").agg(F.count("user_id").alias("n_users")))
     by_users = Window.partitionBy("week_start").orderBy(F.desc("n_users"), "anime_id")
     ranked = users.withColumn("rank", F.row_number().over(by_users))

@@ -1,6 +1,6 @@
 """Large groupings: rows are dealt to tasks of bounded size first."""
 
-from recoforge.operators import sketches
+from recoforge.operators import sketches, stats
 from recoforge.operators.spread import ROWS_PER_TASK, spread
 
 
@@ -24,3 +24,10 @@ def test_titles_with_many_ratings_are_estimated(spark):
     got = dict(sketches.approx_distinct_per_key(rows, "anime_id", "user_id", exact_rows=1000).collect())
     assert abs(got.pop(1) - 9000) <= 450
     assert got == {2: 100, 3: 0, None: 1}
+
+
+def test_nothing_is_grouped_before_rows_are_dealt(spark):
+    ratings = spark.range(100).selectExpr("id as user_id", "id % 7 as anime_id", "timestamp_seconds(id) as updated_at")
+    plan = stats.weekly_popular_titles(ratings, 10)._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = [plan[i + 1] for i, line in enumerate(plan) if "REPARTITION_BY_NUM" in line]
+    assert below and not any("Aggregate" in line for line in below)
