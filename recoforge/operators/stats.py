@@ -116,19 +116,18 @@ def name_collisions(catalog_clean: DataFrame) -> DataFrame:
     return grouped.where(F.col("n_ids") >= 2).select("name", "n_ids", "anime_ids")
 
 
-def user_genre_affinity(joined: DataFrame) -> DataFrame:
+def user_genre_affinity(joined: DataFrame, n_rows: int) -> DataFrame:
     """Per user and genre tag: real ratings given, their mean, and the lift
     of that mean over the user's own mean rating.
 
-    Ratings (1..10) are exploded by the title's distinct tags; the user's
-    overall mean is an aggregation joined back, so a very active user is
-    combined map-side rather than held in one task.
+    ``n_rows`` is about the number of ratings. They are dealt by user to tasks of
+    bounded size before each is repeated for the title's distinct tags.
     """
-    rated = joined.where(is_rated(F.col("rating_user"))).select(
-        "user_id", "rating_user", F.explode(genre_tags(F.col("genre"))).alias("genre"))
-    user_mean = (joined.where(is_rated(F.col("rating_user")))
-                 .groupBy("user_id").agg(F.avg("rating_user").alias("_user_mean")))
-    per_tag = rated.groupBy("user_id", "genre").agg(
+    rated = spread(joined.where(is_rated(F.col("rating_user"))).select("user_id", "rating_user", "genre"),
+                   n_rows, "user_id")
+    user_mean = rated.groupBy("user_id").agg(F.avg("rating_user").alias("_user_mean"))
+    tagged = rated.select("user_id", "rating_user", F.explode(genre_tags(F.col("genre"))).alias("genre"))
+    per_tag = tagged.groupBy("user_id", "genre").agg(
         F.count(F.lit(1)).cast("long").alias("n_rated"),
         F.avg("rating_user").alias("mean_rating"))
     return per_tag.join(user_mean, "user_id").select(

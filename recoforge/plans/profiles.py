@@ -121,7 +121,8 @@ def catalog_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_genre_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user and genre tag: ratings given, mean rating and lift over the user's mean."""
-    return stats.user_genre_affinity(common.joined_ratings(spark, data_dir))
+    return stats.user_genre_affinity(common.joined_ratings(spark, data_dir),
+                                     read_table(spark, data_dir, "ratings").count())
 
 
 def weekly_popular_titles(spark: SparkSession, data_dir: str, n: int = WEEKLY_CHART) -> DataFrame:

@@ -1,5 +1,7 @@
 """Large groupings: rows are dealt to tasks of bounded size first."""
 
+import pytest
+
 from recoforge.operators import sketches, stats
 from recoforge.operators.spread import ROWS_PER_TASK, spread
 
@@ -26,8 +28,15 @@ def test_titles_with_many_ratings_are_estimated(spark):
     assert got == {2: 100, 3: 0, None: 1}
 
 
-def test_nothing_is_grouped_before_rows_are_dealt(spark):
+def _affinity(ratings):
+    joined = ratings.selectExpr("user_id", "5 as rating_user", "'Action, Drama' as genre")
+    return stats.user_genre_affinity(joined, joined.count())
+
+
+@pytest.mark.parametrize("job", [_affinity, lambda ratings: stats.weekly_popular_titles(ratings, 10)],
+                         ids=["user_genre_affinity", "weekly_popular_titles"])
+def test_nothing_is_grouped_before_rows_are_dealt(spark, job):
     ratings = spark.range(100).selectExpr("id as user_id", "id % 7 as anime_id", "timestamp_seconds(id) as updated_at")
-    plan = stats.weekly_popular_titles(ratings, 10)._jdf.queryExecution().executedPlan().toString().splitlines()
+    plan = job(ratings)._jdf.queryExecution().executedPlan().toString().splitlines()
     below = [plan[i + 1] for i, line in enumerate(plan) if "REPARTITION_BY_NUM" in line]
     assert below and not any("Aggregate" in line for line in below)
