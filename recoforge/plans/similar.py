@@ -45,11 +45,14 @@ def recommend_similar_pool(spark: SparkSession, data_dir: str, pool_n: int = POO
              .join(pool.select(F.col("mal_id").alias("src"), F.col("rank").alias("self")),
                    "src", "left")
              .withColumn("in_pool", F.col("self").isNotNull()))
+    seeds = write_table(seeds, fresh_dir(spark, "similar_seeds"))
     seed_docs = seeds.join(docs.select(F.col("mal_id").alias("src"), "tag_text"), "src")
     seed_counts = token_counts(seed_docs, "src", "tag_text").join(
         seeds.select("src", "in_pool"), "src")
 
-    edges = pool_similarity(seed_counts, pool_counts, pool_size)
+    # Ranking reads seeds and scores several times: stored, they are not computed again
+    # inside each of its tasks.
+    edges = write_table(pool_similarity(seed_counts, pool_counts, pool_size), fresh_dir(spark, "similar_scores"))
     universe = pool.select(F.col("rank").alias("key"))
     # Pool ranks are 1..n without gaps, so a key's ordinal is its rank - 1.
     index = pool.select(F.col("rank").alias("key"), (F.col("rank") - 1).cast("long")

@@ -20,3 +20,8 @@ def test_similar_jobs_match_sql(spark, folder, name, sql, job):
     data_dir = os.path.join(data_root(), folder)
     cols, rows = duckdb_rows(data_dir, sql)
     assert_same_rows(job(spark, data_dir), rows, columns=cols)
+
+
+def test_scores_are_not_computed_again_while_ranking(spark, sf001):
+    plan = ps.recommend_similar_pool(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Join") < 40
