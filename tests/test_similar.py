@@ -22,6 +22,7 @@ def test_similar_jobs_match_sql(spark, folder, name, sql, job):
     assert_same_rows(job(spark, data_dir), rows, columns=cols)
 
 
-def test_scores_are_not_computed_again_while_ranking(spark, sf001):
-    plan = ps.recommend_similar_pool(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("job", [ps.recommend_similar_pool, ps.similar_pool_summary])
+def test_scores_are_not_computed_again_while_ranking(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Join") < 40
