@@ -11,26 +11,30 @@ from recoforge.operators.spread import spread
 # keeps the error of every title within a few standard deviations of 5%.
 DISTINCT_RSD = 0.01
 
-# A key with at most this many rows is counted exactly: its values take no
-# more room than the registers of a sketch with that error.
-EXACT_ROWS = 16_384
+# Keys with more rows than this are combined in the tasks that read them.
+LARGE_KEY = 16_384
+SKETCH_ROWS = 50  # a sketch takes the room of so many rows: 10,000 sketches fill a task
 
 
 def approx_distinct_per_key(df: DataFrame, key: str, col: str, rsd: float = DISTINCT_RSD,
-                            exact_rows: int = EXACT_ROWS) -> DataFrame:
-    """``key, approx``: number of distinct values of ``col`` per key.
+                            large_key: int = LARGE_KEY) -> DataFrame:
+    """``key, approx``: HyperLogLog++ estimate of distinct values of ``col`` per key.
 
-    Keys with more than ``exact_rows`` rows get a HyperLogLog++ estimate: each
-    task keeps one fixed-size sketch per such key, so a key with a third of all
-    rows costs the same state as any other. The many keys with fewer rows
-    are counted exactly, since a sketch for each would fill a task's memory.
+    For keys with more than ``large_key`` rows each task keeps one fixed-size
+    sketch per key and sketches are merged after the shuffle, so a key with a
+    third of all rows costs the same state as any other. The rows of the many
+    smaller keys are dealt to tasks by key first, so that no task keeps a
+    sketch for every one of them.
     """
-    large = F.broadcast(df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                        .where(F.col("_n") > exact_rows).select(key))
-    estimated = df.join(large, key, "left_semi").groupBy(key).agg(
-        F.approx_count_distinct(col, rsd).cast("long").alias("approx"))
-    few = spread(df.join(large, key, "left_anti").select(key, col), df.count(), key)
-    return estimated.unionByName(few.groupBy(key).agg(F.count_distinct(col).alias("approx")))
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    large = F.broadcast(sizes.where(F.col("_n") > large_key).select(key))
+    room = sizes.agg(F.sum(F.greatest("_n", F.lit(SKETCH_ROWS)))).first()[0] or 0
+    small = spread(df.join(large, key, "left_anti").select(key, col), room, key)
+
+    def estimate(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(F.approx_count_distinct(col, rsd).cast("long").alias("approx"))
+
+    return estimate(df.join(large, key, "left_semi")).unionByName(estimate(small))
 
 
 def rank_quantiles(values: DataFrame, key: str, value: str,

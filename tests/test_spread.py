@@ -1,6 +1,7 @@
 """Large groupings: rows are dealt to tasks of bounded size first."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from recoforge.operators import sketches, stats
 from recoforge.operators.spread import ROWS_PER_TASK, spread
@@ -14,18 +15,17 @@ def test_tasks_grow_with_the_rows(spark):
     assert places.count() == 50
 
 
-def test_titles_with_few_ratings_are_counted_exactly(spark):
-    rows = spark.range(60_000).selectExpr("id % 20 as anime_id", "id div 40 as user_id")
-    got = sketches.approx_distinct_per_key(rows, "anime_id", "user_id").collect()
-    assert sorted(tuple(r) for r in got) == [(k, 1500) for k in range(20)]
+def test_titles_of_any_size_get_the_same_estimate(spark):
+    rows = spark.sql("select if(id < 9000, 1, 2) as anime_id, id as user_id from range(12000) "
+                     "union all select null, 5 union all select 3, null")
+    plain = rows.groupBy("anime_id").agg(F.approx_count_distinct("user_id", sketches.DISTINCT_RSD)).collect()
+    got = sketches.approx_distinct_per_key(rows, "anime_id", "user_id", large_key=5000).collect()
+    assert dict(got) == dict(plain)
+    assert len(got) == 4
 
 
-def test_titles_with_many_ratings_are_estimated(spark):
-    rows = spark.sql("select if(id < 9000, 1, 2) as anime_id, id as user_id from range(9100) "
-                     "union all select null, 5 union all select 3, null")
-    got = dict(sketches.approx_distinct_per_key(rows, "anime_id", "user_id", exact_rows=1000).collect())
-    assert abs(got.pop(1) - 9000) <= 450
-    assert got == {2: 100, 3: 0, None: 1}
+def _distinct_users(ratings):
+    return sketches.approx_distinct_per_key(ratings, "anime_id", "user_id")
 
 
 def _affinity(ratings):
@@ -33,8 +33,8 @@ def _affinity(ratings):
     return stats.user_genre_affinity(joined, joined.count())
 
 
-@pytest.mark.parametrize("job", [_affinity, lambda ratings: stats.weekly_popular_titles(ratings, 10)],
-                         ids=["user_genre_affinity", "weekly_popular_titles"])
+@pytest.mark.parametrize("job", [_affinity, _distinct_users, lambda ratings: stats.weekly_popular_titles(ratings, 10)],
+                         ids=["user_genre_affinity", "approx_distinct_users", "weekly_popular_titles"])
 def test_nothing_is_grouped_before_rows_are_dealt(spark, job):
     ratings = spark.range(100).selectExpr("id as user_id", "id % 7 as anime_id", "timestamp_seconds(id) as updated_at")
     plan = job(ratings)._jdf.queryExecution().executedPlan().toString().splitlines()
