@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from recoforge.operators import clean, effects, profile, stats
 from recoforge.operators.collaborative import metric_rows
+from recoforge.operators.spread import spread
 from recoforge.plans import common
 from recoforge.plans.titles import titles
 from recoforge.session import fresh_dir
@@ -148,5 +149,6 @@ def catalog_sample_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adjusted_title_scores(spark: SparkSession, data_dir: str, strength: float = 10.0) -> DataFrame:
     """Each title's score from current real ratings, corrected for harsh and generous raters."""
-    current = clean.latest_ratings(read_table(spark, data_dir, "ratings"))
+    raw = read_table(spark, data_dir, "ratings")
+    current = clean.latest_ratings(spread(raw, raw.count(), "user_id"))
     return effects.adjusted_title_scores(current.where(F.col("rating").between(1, 10)), strength)

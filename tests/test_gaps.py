@@ -117,3 +117,17 @@ def test_adjusted_scores_of_equal_and_no_ratings(spark):
     rows = spark.createDataFrame([(u, t, 7) for u in range(4) for t in range(3)], "user_id long, anime_id long, rating int")
     assert {r.adjusted_score for r in effects.adjusted_title_scores(rows).collect()} == {7.0}
     assert effects.adjusted_title_scores(rows.limit(0)).count() == 0
+
+
+def test_adjusted_scores_do_not_deal_ratings_again_in_each_step(spark, monkeypatch):
+    rows = spark.createDataFrame([(u, t, 1 + u * t % 10) for u in range(40) for t in range(u % 7, 9)],
+                                 "user_id long, anime_id long, rating int")
+    plans, checkpoint = [], type(rows).checkpoint
+
+    def noted(df, *args, **named):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(df, *args, **named)
+
+    monkeypatch.setattr(type(rows), "checkpoint", noted)
+    assert effects.adjusted_title_scores(rows).count() == 9
+    assert len(plans) > 2 and not any("hashpartitioning(user_id" in plan for plan in plans)
